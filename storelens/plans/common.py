@@ -105,3 +105,61 @@ similarity AS (
 def with_ctes(*ctes: str, body: str) -> str:
     """Join CTE fragments and a final SELECT into one statement."""
     return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n" + body
+
+
+def _figure(key: str) -> str:
+    m = "reviews.summary_filtered"
+    return (f"CASE WHEN reviews IS NULL OR {m} IS NULL OR NOT map_contains({m}, '{key}') THEN 0 "
+            f"ELSE CAST(trim({m}['{key}']) AS INTEGER) END")
+
+
+# Typed apps rows (all columns of the apps table) from store_items rows.
+TYPED_APPS_SELECT = f"""
+  CAST(appid AS INTEGER) AS appid, name,
+  struct_pack(total_reviews := {_figure('review_count')}, percent_positive := {_figure('percent_positive')},
+              review_score := {_figure('review_score')}) AS reviews,
+  CASE WHEN release.steam_release_date IS NULL OR release.steam_release_date = 0 THEN NULL
+       ELSE make_timestamp(release.steam_release_date * 1000000) END AS release_date,
+  coalesce(tags, []) AS tagids,
+  coalesce(list_transform(basic_info.publishers, lambda p: p.name), []) AS publishers,
+  coalesce(list_transform(basic_info.developers, lambda p: p.name), []) AS developers,
+  CASE WHEN best_purchase_option IS NULL
+            OR NOT map_contains(best_purchase_option, 'final_price_in_cents') THEN CAST(0 AS DECIMAL(12,2))
+       ELSE CAST(CAST(trim(best_purchase_option['final_price_in_cents']) AS BIGINT) / 100.0 AS DECIMAL(12,2))
+  END AS price"""
+
+
+def typed_apps_sql(where: str = "TRUE") -> str:
+    """Full apps table over the store_items rows matching ``where``, last record per app."""
+    return f"""
+SELECT {TYPED_APPS_SELECT} FROM (
+  SELECT *, row_number() OVER (PARTITION BY appid ORDER BY batch_file DESC, item_pos DESC) AS rn
+  FROM store_items WHERE {where}) s
+WHERE rn = 1"""
+
+
+# Typed reviews rows (all columns of the reviews table) from review_records rows.
+TYPED_REVIEWS_SELECT = """
+  CAST(trim(recommendationid) AS BIGINT) AS recommendationid,
+  CAST(regexp_extract(file_name, '^([0-9]+)', 1) AS INTEGER) AS appid,
+  struct_pack(steamid := coalesce(CAST(trim(author.steamid) AS BIGINT), 0),
+              num_games_owned := author.num_games_owned, num_reviews := author.num_reviews,
+              playtime_forever := author.playtime_forever,
+              playtime_last_two_weeks := author.playtime_last_two_weeks,
+              playtime_at_review := author.playtime_at_review,
+              last_played := make_timestamp(author.last_played * 1000000)) AS author,
+  review, make_timestamp(timestamp_created * 1000000) AS timestamp_created,
+  make_timestamp(timestamp_updated * 1000000) AS timestamp_updated,
+  voted_up, votes_funny, CAST(weighted_vote_score AS DECIMAL(38,20)) AS weighted_vote_score,
+  comment_count, steam_purchase, received_for_free, written_during_early_access, primarily_steam_deck"""
+
+
+def typed_reviews_sql(where: str = "TRUE") -> str:
+    """Full reviews table over good-file review_records rows matching ``where``, first record per id."""
+    return rf"""
+SELECT {TYPED_REVIEWS_SELECT} FROM (
+  SELECT *, row_number() OVER (PARTITION BY CAST(trim(recommendationid) AS BIGINT)
+                               ORDER BY file_name, rec_pos) AS rn
+  FROM review_records
+  WHERE regexp_matches(file_name, '^[0-9]+\.json$') AND ({where})) r
+WHERE rn = 1"""
