@@ -1,0 +1,50 @@
+"""Stateful per-key functions run by Structured Streaming on the executors.
+
+Kept free of package imports, so the function can be shipped to executors by
+value.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
+
+EVENT_SCHEMA = T.StructType([
+    T.StructField("recommendationid", T.LongType()),
+    T.StructField("appid", T.IntegerType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("voted_up", T.BooleanType()),
+    T.StructField("sign", T.IntegerType()),
+])
+WINNER_STATE = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("rec_pos", T.IntegerType()),
+    T.StructField("appid", T.IntegerType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("voted_up", T.BooleanType()),
+])
+
+
+
+def winner_events(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per review id: emit -1 for the old winner and +1 for the new one when a better record arrives."""
+    best = state.get if state.exists else None
+    candidate = None
+    for pdf in batches:
+        top = pdf.sort_values(["file_name", "rec_pos"]).iloc[0]
+        if candidate is None or (top["file_name"], top["rec_pos"]) < (candidate["file_name"], candidate["rec_pos"]):
+            candidate = top
+    if candidate is None or (best is not None and (best[0], best[1]) <= (candidate["file_name"], candidate["rec_pos"])):
+        yield pd.DataFrame(columns=[f.name for f in EVENT_SCHEMA.fields])
+        return
+    rows = []
+    if best is not None:
+        rows.append((key[0], best[2], best[3], best[4], -1))
+    rows.append((key[0], int(candidate["appid"]), candidate["day"], bool(candidate["voted_up"])
+                 if candidate["voted_up"] is not None and not pd.isna(candidate["voted_up"]) else None, 1))
+    state.update((candidate["file_name"], int(candidate["rec_pos"]), int(candidate["appid"]),
+                  candidate["day"], rows[-1][3]))
+    yield pd.DataFrame(rows, columns=[f.name for f in EVENT_SCHEMA.fields])
