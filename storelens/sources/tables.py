@@ -73,8 +73,12 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read a data set written by ``export_csv`` with the given schema."""
+    """Read a data set written by ``export_csv`` with the given schema.
+
+    An unquoted empty field is NULL and a quoted one an empty string; the null
+    marker is set to a control character so empty strings are not turned into NULL.
+    """
     return (spark.read.schema(schema)
             .option("header", True).option("quote", '"').option("escape", '"')
-            .option("multiLine", True)
+            .option("multiLine", True).option("nullValue", "\u0001")
             .csv(path))
