@@ -91,15 +91,25 @@ def attach_review_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
             .select("appid1", "appid2", "reviews1", "reviews2", "shared_reviewers"))
 
 
+def weighted_memberships(reviews: DataFrame) -> DataFrame:
+    """(steamid, appid, rows): each reviewer-app membership with its review rows."""
+    return (reviews.select(F.col("author.steamid").alias("steamid"), "appid")
+            .groupBy("steamid", "appid").agg(F.count(F.lit(1)).alias("rows")))
+
+
 def shared_reviewers(reviews: DataFrame, apps_per_slice: int = APPS_PER_SLICE) -> DataFrame:
     """The ``app_shared_reviewers`` table from loaded reviews.
 
     shared_reviewers counts distinct reviewers of both apps; reviews1 and
     reviews2 count review rows, so repeat reviews lower the scores. Pairs with
-    no common reviewer are absent.
+    no common reviewer are absent. The loaded reviews are aggregated once into
+    weighted memberships; the pair build reads the memberships and the per-app
+    counts sum their rows, so the reviews are deduplicated and shuffled once.
     """
-    pairs = shared_reviewer_counts(reviewer_apps(reviews), apps_per_slice)
-    return attach_review_counts(pairs, review_counts(reviews))
+    weighted = weighted_memberships(reviews)
+    pairs = shared_reviewer_counts(weighted.select("steamid", "appid"), apps_per_slice)
+    counts = weighted.groupBy("appid").agg(F.sum("rows").alias("reviews"))
+    return attach_review_counts(pairs, counts)
 
 
 def pair_similarity(pairs: DataFrame) -> DataFrame:

@@ -41,6 +41,15 @@ def stream_folder(spark: SparkSession, name: str, source: str, warehouse: str |
     return f"{(warehouse or warehouse_dir(spark)).rstrip('/')}/streams/{name}-{tag}"
 
 
+def _glob(table: str) -> str:
+    return f"{table}{{,-*}}.parquet"
+
+
+def landed_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The landing files of ``table`` that are in ``data_dir`` now, read as a batch."""
+    return spark.read.option("pathGlobFilter", _glob(table)).parquet(data_dir)
+
+
 def read_stream(spark: SparkSession, data_dir: str, table: str, schema: T.StructType) -> DataFrame:
     """Landing rows of ``table`` as a stream of Parquet files arriving in ``data_dir``.
 
@@ -49,7 +58,7 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, schema: T.Struct
     """
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-            .option("pathGlobFilter", f"{table}{{,-*}}.parquet")
+            .option("pathGlobFilter", _glob(table))
             .parquet(data_dir))
 
 
@@ -80,7 +89,7 @@ def stream_load_reviews(spark: SparkSession, data_dir: str, warehouse: str | Non
     """Keep the reviews table current from a stream of review records."""
     source = table_path(data_dir, "review_records")
     folder = stream_folder(spark, "reviews", source, warehouse)
-    records = spark.read.parquet(source)
+    records = landed_rows(spark, data_dir, "review_records")
     log = ChangeLog(f"{folder}/log", ["recommendationid"])
     run_to_end(first_reviews(read_stream(spark, data_dir, "review_records", records.schema)), folder, log)
     schema = loading.load_reviews(records).schema
@@ -101,7 +110,7 @@ def stream_app_review_counts(spark: SparkSession, data_dir: str, warehouse: str
     """Running count of loaded reviews per app."""
     source = table_path(data_dir, "review_records")
     folder = stream_folder(spark, "app_review_counts", source, warehouse)
-    records = spark.read.parquet(source)
+    records = landed_rows(spark, data_dir, "review_records")
     counts = winner_events(read_stream(spark, data_dir, "review_records", records.schema)) \
         .groupBy("appid").agg(F.sum("sign").cast("bigint").alias("reviews"))
     log = ChangeLog(f"{folder}/log", ["appid"])
@@ -114,7 +123,7 @@ def stream_daily_review_volume(spark: SparkSession, data_dir: str, warehouse: st
     """Running review volume per creation day; late records count in their own day."""
     source = table_path(data_dir, "review_records")
     folder = stream_folder(spark, "daily_review_volume", source, warehouse)
-    records = spark.read.parquet(source)
+    records = landed_rows(spark, data_dir, "review_records")
     daily = winner_events(read_stream(spark, data_dir, "review_records", records.schema)).groupBy("day").agg(
         F.sum("sign").cast("bigint").alias("reviews"),
         F.sum(F.when(F.col("voted_up"), F.col("sign")).otherwise(0)).cast("bigint").alias("positive"))
@@ -154,7 +163,7 @@ def stream_upsert_apps(spark: SparkSession, data_dir: str, warehouse: str | None
     """Keep the apps table current from a stream of store records."""
     source = table_path(data_dir, "store_items")
     folder = stream_folder(spark, "apps", source, warehouse)
-    items = spark.read.parquet(source)
+    items = landed_rows(spark, data_dir, "store_items")
     log = ChangeLog(f"{folder}/log", ["appid"])
     run_to_end(latest_apps(read_stream(spark, data_dir, "store_items", items.schema)), folder, log)
     schema = loading.load_apps(items).schema

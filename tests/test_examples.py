@@ -356,3 +356,54 @@ def test_tag_names_null_when_no_tag_is_known(spark):
     got = {r.appid: r.tagnames for r in catalog.catalog_view(apps, tags).collect()}
     assert [tuple(t) for t in got[1]] == [("Action", 50), ("Puzzle", 30)]
     assert got[2] is None and got[3] is None
+
+
+# ---------------------------------------------------------------------------
+# raw landing files
+# ---------------------------------------------------------------------------
+
+def _write(path, text):
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text)
+
+
+def test_scan_raw_landing_files(spark, scratch_dir):
+    import json
+    items_dir = os.path.join(scratch_dir, "items")
+    os.makedirs(items_dir)
+    batch = {"response": {"store_items": [
+        {"appid": 10, "name": "Ten", "reviews": {"summary_filtered": {"review_count": "3"}},
+         "release": {"steam_release_date": 1577836800}, "tags": [{"tagid": 1, "weight": 9}],
+         "basic_info": {"publishers": [{"name": "P \"q\""}], "developers": []},
+         "best_purchase_option": {"final_price_in_cents": "499"}},
+        {"appid": 20, "name": "Twenty"}]}}
+    _write(os.path.join(items_dir, "10-20.json"), json.dumps(batch, indent=2))
+    items = landing.scan_store_items(spark, items_dir)
+    apps = {r.appid: r for r in loading.load_apps(items).collect()}
+    assert apps[10].price == Decimal("4.99") and apps[10].publishers == ['P "q"']
+    assert apps[20].reviews.total_reviews == 0 and apps[20].tagids == []
+
+    tags_path = os.path.join(scratch_dir, "tags.json")
+    _write(tags_path, json.dumps({"response": {"tags": [{"tagid": "7", "name": "Seven"}, {"tagid": 8, "name": "Eight"}]}},
+                                 indent=2))
+    assert {r.tagid: r.tagname for r in loading.load_tags(landing.scan_tags(spark, tags_path)).collect()} == \
+        {7: "Seven", 8: "Eight"}
+
+    reviews_dir = os.path.join(scratch_dir, "reviews")
+    os.makedirs(reviews_dir)
+    record = {"recommendationid": "900", "author": {"steamid": "76561190000000001"}, "review": "good",
+              "timestamp_created": 1600000000, "timestamp_updated": 1600000000, "voted_up": True,
+              "weighted_vote_score": "0.5"}
+    _write(os.path.join(reviews_dir, "10.json"), json.dumps([record, dict(record, recommendationid="901")], indent=2))
+    _write(os.path.join(reviews_dir, "20.json"), "[]")
+    # an abandoned fetch: a partial array, a blank line and the cursor (made up for the test)
+    _write(os.path.join(reviews_dir, "30-failed.json"), json.dumps([dict(record, recommendationid="902")]) + "\n\nAoJ4abc")
+    records = landing.scan_reviews(spark, reviews_dir)
+    got = sorted((r.file_name, r.rec_pos, r.recommendationid) for r in records.collect())
+    assert got == [("10.json", 0, "900"), ("10.json", 1, "901")]
+    files = {r.file_name: r for r in landing.scan_review_files(spark, reviews_dir).collect()}
+    assert files["30-failed.json"].tail.endswith("AoJ4abc") and files["20.json"].size_bytes == 2
+
+    csv_path = os.path.join(scratch_dir, "applist.csv")
+    _write(csv_path, 'appid,name,last_modified,price_change_number\n10,"Ten, the game",5,1\n10,"Ten, the game",5,1\n')
+    assert landing.scan_app_list(spark, csv_path).count() == 2
