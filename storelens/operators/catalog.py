@@ -82,6 +82,19 @@ def total_store_reviews(apps: DataFrame, app_list: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("listed"), F.col("total_reviews"))).cast("bigint").alias("listed_apps"))
 
 
+def total_reviews(apps: DataFrame, appids: list[int] | DataFrame | None = None) -> DataFrame:
+    """Summed store reviews over all apps, or over the given ids (a list or a one-column table).
+
+    NULL when no app matches. A table of ids is joined as a semi join, so its size does not matter.
+    """
+    rows = apps.select("appid", F.col("reviews.total_reviews").alias("total_reviews"))
+    if isinstance(appids, DataFrame):
+        rows = rows.join(appids.select(F.col(appids.columns[0]).cast("int").alias("appid")), "appid", "left_semi")
+    elif appids is not None:
+        rows = rows.where(F.col("appid").isin(list(appids)))
+    return rows.agg(F.sum("total_reviews").cast("bigint").alias("total_reviews"))
+
+
 def rescaled_percent_positive(apps: DataFrame) -> DataFrame:
     """Percent positive mapped from 0..100 onto -1..1, without clamping."""
     return apps.select("appid", rescale(F.col("reviews.percent_positive"), (0, 100), (-1, 1)).alias("score"))

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from storelens.operators import loading
 from storelens.operators import similarity as sim
 from storelens.sources.landing import read_table
+from storelens.sources.tables import export_csv, read_csv, table_path
+
+NODE_SCHEMA = "id int, label string, size double"
+EDGE_SCHEMA = "source int, target int, weight double"
 from storelens.plans.common import (
     LOADED_APPS_SQL, LOADED_REVIEWS_SQL, PAIR_TABLE_CTES, loaded_apps, loaded_reviews, with_ctes)
 
@@ -53,9 +57,11 @@ def shared_reviewers_no_anonymous(spark: SparkSession, data_dir: str) -> DataFra
     return sim.shared_reviewers(reviews)
 
 
-def games_map_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Node list of the games map, ordered by id."""
-    return sim.graph_nodes(loaded_apps(spark, data_dir))
+def games_map_nodes(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Node list of the games map, ordered by id, written as a CSV node list with a header."""
+    path = table_path(spark, "exports/games_map/nodes", warehouse)
+    export_csv(sim.graph_nodes(loaded_apps(spark, data_dir)), path)
+    return read_csv(spark, path, NODE_SCHEMA).orderBy("id")
 
 
 def games_map_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +69,22 @@ def games_map_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.graph_edges(pair_similarity(spark, data_dir))
 
 
-def games_map_edges_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alternative edge list weighted by the overlap coefficient, kept above 0.2."""
-    return sim.graph_edges(pair_similarity(spark, data_dir), metric="overlap",
-                           threshold=sim.MAP_OVERLAP_THRESHOLD)
+def export_games_map_edges(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                           metric: str = "jaccard", threshold: float = sim.MAP_JACCARD_THRESHOLD) -> DataFrame:
+    """Write an edge list as CSV with a header, ordered by source and target; return it read back."""
+    path = table_path(spark, f"exports/games_map/edges_{metric}", warehouse)
+    export_csv(sim.graph_edges(pair_similarity(spark, data_dir), metric=metric, threshold=threshold), path)
+    return read_csv(spark, path, EDGE_SCHEMA).orderBy("source", "target")
+
+
+def games_map_edges_csv(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The default edge list, written as CSV for a graph viewer."""
+    return export_games_map_edges(spark, data_dir, warehouse)
+
+
+def games_map_edges_overlap(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Alternative edge list weighted by the overlap coefficient, kept above 0.2, written as CSV."""
+    return export_games_map_edges(spark, data_dir, warehouse, "overlap", sim.MAP_OVERLAP_THRESHOLD)
 
 
 def top_similar_apps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +133,8 @@ GAMES_MAP_EDGES_SQL = with_ctes(LOADED_REVIEWS_SQL, PAIR_TABLE_CTES, body="""
 SELECT appid1 AS source, appid2 AS target, jaccard AS weight FROM similarity
 WHERE jaccard > 0.1 AND appid1 < 500000 AND appid2 < 500000 ORDER BY source, target""")
 
+GAMES_MAP_EDGES_CSV_SQL = GAMES_MAP_EDGES_SQL
+
 GAMES_MAP_EDGES_OVERLAP_SQL = with_ctes(LOADED_REVIEWS_SQL, PAIR_TABLE_CTES, body="""
 SELECT appid1 AS source, appid2 AS target, overlap AS weight FROM similarity
 WHERE overlap > 0.2 AND appid1 < 500000 AND appid2 < 500000 ORDER BY source, target""")

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 LANDING_TABLES = ("tag_list", "app_list", "store_items", "review_records", "review_files")
 
@@ -150,8 +151,21 @@ def scan_reviews(spark: SparkSession, folder: str) -> DataFrame:
            .where(F.col("file_name").rlike(r"^[0-9]+\.json$"))
            .withColumn("_row", F.monotonically_increasing_id()))
     # One multi-line file is never split, so row ids grow through each file in order.
-    from pyspark.sql.window import Window
     pos = F.row_number().over(Window.partitionBy("file_name").orderBy("_row")) - 1
     cols = [f.name for f in REVIEW_RECORD_SCHEMA.fields]
     ordered = ["recommendationid", "file_name", "rec_pos"] + [c for c in cols if c != "recommendationid"]
     return raw.withColumn("rec_pos", pos.cast("int")).select(*ordered)
+
+
+def scan_app_list_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Flatten saved app-list pages (``response.apps``) into one row per listed app.
+
+    Apps repeated across overlapping pages stay repeated, as in the exported list.
+    """
+    schema = T.StructType([T.StructField("response", T.StructType([
+        T.StructField("apps", T.ArrayType(T.StructType([
+            T.StructField("appid", T.LongType()), T.StructField("name", T.StringType()),
+            T.StructField("last_modified", T.LongType()), T.StructField("price_change_number", T.LongType())]))),
+        T.StructField("last_appid", T.LongType()), T.StructField("have_more_results", T.BooleanType())]))])
+    pages = spark.read.schema(schema).json(folder, multiLine=True, pathGlobFilter="*.json", mode="FAILFAST")
+    return pages.select(F.inline("response.apps"))

@@ -82,3 +82,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
             .option("header", True).option("quote", '"').option("escape", '"')
             .option("multiLine", True).option("nullValue", "\u0001")
             .csv(path))
+
+
+def export_graph(nodes: DataFrame, edges: DataFrame, folder: str) -> tuple[str, str]:
+    """Write a node list (ordered by id) and an edge list (ordered by source, target) as CSV.
+
+    The sort is global, so the part files, read in name order, list the rows in order.
+    """
+    node_path, edge_path = f"{folder.rstrip('/')}/nodes", f"{folder.rstrip('/')}/edges"
+    export_csv(nodes.orderBy("id"), node_path)
+    export_csv(edges.orderBy("source", "target"), edge_path)
+    return node_path, edge_path

@@ -407,3 +407,40 @@ def test_scan_raw_landing_files(spark, scratch_dir):
     csv_path = os.path.join(scratch_dir, "applist.csv")
     _write(csv_path, 'appid,name,last_modified,price_change_number\n10,"Ten, the game",5,1\n10,"Ten, the game",5,1\n')
     assert landing.scan_app_list(spark, csv_path).count() == 2
+
+
+def test_catalog_views_answer_sql(spark, sf001):
+    from storelens.plans.catalog_views import register_catalog
+    from storelens.plans.common import loaded_apps, loaded_reviews, loaded_tags
+    names = register_catalog(spark, {"apps": loaded_apps(spark, sf001), "tags": loaded_tags(spark, sf001),
+                                     "reviews": loaded_reviews(spark, sf001)})
+    assert len(names) == 8
+    n_apps = spark.sql("SELECT count(*) FROM apps_view").first()[0]
+    assert n_apps == spark.sql("SELECT count(*) FROM apps").first()[0]
+    paid = spark.sql("SELECT count(*) FROM apps_view WHERE price > 0 AND tags_filter(tagids, NULL, array())").first()[0]
+    assert 0 < paid <= n_apps
+    scores = spark.sql("SELECT min(jaccard), max(overlap) FROM app_shared_reviewers_view").first()
+    assert 0 < scores[0] and scores[1] <= 1
+    assert spark.sql("SELECT count(*) FROM games_map_edges_gephi_view").first()[0] >= 0
+
+
+def test_total_reviews_over_ids(spark):
+    rows = [store_item(i, "b.json", i, {"review_count": str(i * 10)}) for i in range(1, 5)]
+    apps = loading.load_apps(spark.createDataFrame(rows, STORE_SCHEMA))
+    assert catalog.total_reviews(apps).first()[0] == 100
+    assert catalog.total_reviews(apps, [1, 3]).first()[0] == 40
+    assert catalog.total_reviews(apps, [99]).first()[0] is None
+    ids = spark.createDataFrame([(2,), (2,), (4,)], "appid long")
+    assert catalog.total_reviews(apps, ids).first()[0] == 60
+
+
+def test_app_list_pages_keep_repeats(spark, scratch_dir):
+    import json
+    pages = os.path.join(scratch_dir, "pages")
+    os.makedirs(pages)
+    for i, apps in enumerate([[1, 2], [2, 3]]):
+        _write(os.path.join(pages, f"page{i}.json"), json.dumps({"response": {
+            "apps": [{"appid": a, "name": f"A{a}", "last_modified": 1, "price_change_number": 2} for a in apps],
+            "have_more_results": i == 0, "last_appid": apps[-1]}}, indent=2))
+    got = sorted(r.appid for r in landing.scan_app_list_pages(spark, pages).collect())
+    assert got == [1, 2, 2, 3]

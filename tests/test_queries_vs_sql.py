@@ -14,7 +14,8 @@ CASES = [
     (similarity_jobs, "co_review_pairs"), (similarity_jobs, "reviewer_pair_load"),
     (similarity_jobs, "shared_reviewers"), (similarity_jobs, "pair_similarity"),
     (similarity_jobs, "shared_reviewers_no_anonymous"), (similarity_jobs, "games_map_nodes"),
-    (similarity_jobs, "games_map_edges"), (similarity_jobs, "games_map_edges_overlap"),
+    (similarity_jobs, "games_map_edges"), (similarity_jobs, "games_map_edges_csv"),
+    (similarity_jobs, "games_map_edges_overlap"),
     (similarity_jobs, "top_similar_apps"), (similarity_jobs, "graph_node_degrees"),
     (catalog_jobs, "apps_catalog_view"), (catalog_jobs, "tag_filtered_apps"),
     (catalog_jobs, "tags_filter_sql"), (catalog_jobs, "paid_app_revenue"),
