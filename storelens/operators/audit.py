@@ -114,8 +114,11 @@ def review_load_rejects(review_records: DataFrame) -> DataFrame:
     id_ok = F.col("recommendationid").rlike(_INTEGER_TEXT) & \
         F.trim("recommendationid").try_cast("bigint").isNotNull()
     typed = positions.withColumn("_id", F.when(good_name & id_ok, F.trim("recommendationid").try_cast("bigint")))
+    # Only positions that can be kept are ranked, so rows without a usable id
+    # (failed files, bad names or ids) never gather under one NULL window key.
     first = Window.partitionBy("_id").orderBy("file_name", "rec_pos")
-    ranked = typed.withColumn("_kept", F.col("_id").isNotNull() & (F.row_number().over(first) == 1))
+    candidates = typed.where(F.col("_id").isNotNull()).withColumn("_kept", F.row_number().over(first) == 1)
+    ranked = candidates.unionByName(typed.where(F.col("_id").isNull()).withColumn("_kept", F.lit(False)))
     reason = (F.when(F.col("_kept"), F.lit("double_landing"))
               .when(F.col("file_name").endswith(FAILED_SUFFIX), F.lit("failed_file"))
               .when(~good_name, F.lit("bad_name"))

@@ -102,15 +102,16 @@ def review_heatmap(apps: DataFrame, review_min: int = 0, review_max: int = -1,
         "apps")
 
 
-def global_rank(df: DataFrame, order_col: str, rank_col: str = "rank") -> DataFrame:
-    """Number rows 0..n-1 in ascending ``order_col`` order, across all partitions.
+def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank") -> DataFrame:
+    """Number rows 0..n-1 in ascending ``order_cols`` order, across all partitions.
 
     The rows are range-partitioned and sorted; each partition's size is counted,
     a running total over those few sizes gives each partition's first rank, and
-    a row's rank is that offset plus its place in the partition. Equal values
-    take consecutive ranks.
+    a row's rank is that offset plus its place in the partition. Give a unique
+    last column (an id), so a long run of equal values can still be split
+    between partitions.
     """
-    ordered = (df.orderBy(order_col)
+    ordered = (df.orderBy(*order_cols)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_row", F.monotonically_increasing_id()))
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
@@ -128,8 +129,8 @@ def global_rank(df: DataFrame, order_col: str, rank_col: str = "rank") -> DataFr
 
 def revenue_curve(paid: DataFrame) -> DataFrame:
     """Paid-app revenue estimates in ascending order, numbered from 0."""
-    rows = paid.where(F.col("revenue_estimate").isNotNull()).select("revenue_estimate")
-    return global_rank(rows, "revenue_estimate").select("rank", "revenue_estimate")
+    rows = paid.where(F.col("revenue_estimate").isNotNull()).select("revenue_estimate", "appid")
+    return global_rank(rows, ["revenue_estimate", "appid"]).select("rank", "revenue_estimate")
 
 
 def decile_positions(n: int, percents=tuple(range(0, 101, 10))) -> list[tuple[int, float, int, float]]:

@@ -46,11 +46,15 @@ def publish_checked(df: DataFrame, path: str, keys: list[str]) -> tuple[DataFram
     stage = f"{path.rstrip('/')}.__stage-{run_id()}"
     df.write.mode("errorifexists").parquet(stage)
     staged = spark.read.parquet(stage)
-    rows = staged.count()
     if keys:
-        repeated = staged.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
-        if repeated:
+        # Row count and key uniqueness in one pass over the stage.
+        per_key = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        check = per_key.agg(F.sum("_n").alias("rows"), F.max("_n").alias("most")).first()
+        rows = check["rows"] or 0
+        if (check["most"] or 0) > 1:
             raise PublishCheckError(f"keys {keys} are not unique in the staged result", stage)
+    else:
+        rows = staged.count()
     staged.write.mode("overwrite").parquet(path)
     published = spark.read.parquet(path)
     copied = published.count()
