@@ -45,7 +45,9 @@ def review_file_status(review_files: DataFrame, review_records: DataFrame) -> Da
     status = (F.when(F.col("file_name").endswith(FAILED_SUFFIX), F.lit("failed"))
               .when(_ends_array(F.col("tail")), F.lit("complete"))
               .otherwise(F.lit("corrupt")))
-    last_line = F.regexp_replace(F.element_at(F.split(F.col("tail"), "\n"), -1), _EDGE_BLANKS, "")
+    # The cursor is the last non-empty line: trailing blanks go first, then the text after the last break.
+    last_line = F.regexp_replace(
+        F.element_at(F.split(F.regexp_replace(F.col("tail"), _TRAILING_BLANKS, ""), "\n"), -1), _EDGE_BLANKS, "")
     counted = files.join(positions_per_file(review_records), "file_name", "left")
     with_status = counted.withColumn("status", status)
     return with_status.select(

@@ -53,7 +53,7 @@ _POSITIONS = "positions AS (SELECT file_name, count(DISTINCT rec_pos) AS n FROM
 REVIEW_FILE_STATUS_SQL = with_ctes(_POSITIONS, body=r"""
 SELECT f.file_name, CAST(regexp_extract(f.file_name, '^([0-9]+)', 1) AS INTEGER) AS appid, s.status,
        CASE WHEN s.status = 'corrupt' THEN NULL ELSE coalesce(p.n, 0) END::BIGINT AS reviews,
-       CASE WHEN s.status = 'failed' THEN regexp_replace(string_split(f.tail, chr(10))[-1], '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g') END AS cursor
+       CASE WHEN s.status = 'failed' THEN regexp_replace(string_split(regexp_replace(f.tail, '\s+$', ''), chr(10))[-1], '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g') END AS cursor
 FROM review_files f
 JOIN (SELECT file_name, CASE WHEN suffix(file_name, '-failed.json') THEN 'failed'
                              WHEN suffix(regexp_replace(tail, '\s+$', ''), ']') THEN 'complete'

@@ -444,3 +444,79 @@ def test_app_list_pages_keep_repeats(spark, scratch_dir):
             "have_more_results": i == 0, "last_appid": apps[-1]}}, indent=2))
     got = sorted(r.appid for r in landing.scan_app_list_pages(spark, pages).collect())
     assert got == [1, 2, 2, 3]
+
+
+def test_catalogue_worked_example(spark):
+    """Five apps: figures quoted or not, missing summary, missing and NULL price, an id above the cut."""
+    items = [
+        store_item(10, "b.json", 0, {"review_count": "100", "percent_positive": "90"}, offer={"final_price_in_cents": "1999"},
+                   tags=[{"tagid": 1, "weight": 50}, {"tagid": 2, "weight": 30}]),
+        store_item(20, "b.json", 1, None, offer={"final_price_in_cents": "500"}),
+        store_item(30, "b.json", 2, {"review_count": "500", "percent_positive": "100"}, offer=None,
+                   tags=[{"tagid": 2, "weight": 10}, {"tagid": 99, "weight": 5}]),
+        store_item(40, "b.json", 3, {"review_count": "100000", "percent_positive": "57"},
+                   offer={"final_price_in_cents": None}, tags=[{"tagid": 99, "weight": 1}]),
+        store_item(600000, "b.json", 4, {"review_count": "100001", "percent_positive": "80"},
+                   offer={"final_price_in_cents": "100"}, tags=[{"tagid": 1, "weight": 7}, {"tagid": 3, "weight": 2}]),
+    ]
+    apps = loading.load_apps(spark.createDataFrame(items, STORE_SCHEMA))
+    paid = catalog.paid_app_revenue(apps)
+    revenue = {r.appid: r.revenue_estimate for r in paid.collect()}
+    assert revenue == {10: Decimal("48975.500"), 20: Decimal("0.000"), 600000: Decimal("2450024.500")}
+    curve = [float(r.revenue_estimate) for r in distributions.revenue_curve(paid).orderBy("rank").collect()]
+    assert curve == [0.0, 48975.5, 2450024.5]
+    deciles = {r.percent: r.revenue for r in distributions.revenue_deciles(distributions.revenue_curve(paid)).collect()}
+    assert abs(deciles[10] - 9795.1) < 1e-6 and deciles[50] == 48975.5 and abs(deciles[90] - 1969814.7) < 1e-6
+    nodes = {r.id: r.size for r in similarity.graph_nodes(apps).collect()}
+    assert 600000 not in nodes and abs(nodes[10] - 48.422115) < 1e-6 and nodes[20] == 0.0
+    hist = {r.bin: r.apps for r in distributions.review_histogram(apps).collect() if r.apps}
+    assert hist == {0: 2, 1: 1, 199: 1}
+    cells = {(r.x_bin, r.y_bin): r.apps for r in distributions.review_heatmap(apps, 100, 10000).collect()}
+    assert cells == {(0, 90): 1, (4, 99): 1}
+
+
+def _tags_filter_reference(ids, white, black):
+    present = set(i for i in (ids or []) if i is not None)
+    if white:
+        if len([w for w in white if w in present]) != len(white) or len(set(white)) != len(white) \
+                or any(w is None for w in white):
+            return False
+    return not any(b is not None and b in present for b in (black or []))
+
+
+def test_tag_filter_properties(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    small = st.one_of(st.none(), st.integers(0, 6))
+    lists = st.one_of(st.none(), st.lists(small, max_size=5))
+    cases = []
+
+    @settings(max_examples=150, deadline=None, database=None)
+    @given(lists, lists, lists)
+    def collect(ids, white, black):
+        cases.append((ids, white, black))
+
+    collect()
+    df = spark.createDataFrame([(i, *c) for i, c in enumerate(cases)], "i int, ids array<int>, w array<int>, b array<int>")
+    got = {r.i: r.p for r in df.select("i", ids_filter(F.col("ids"), F.col("w"), F.col("b")).alias("p")).collect()}
+    assert got == {i: _tags_filter_reference(*c) for i, c in enumerate(cases)}
+
+
+def test_review_file_audits_on_built_listing(spark):
+    from storelens.operators import audit
+    # a made-up landing folder listing: complete, empty array, failed, truncated and zero-byte files
+    files = spark.createDataFrame([
+        ("10.json", 120, dt.datetime(2026, 12, 1), '  }\n]\n'),
+        ("20.json", 2, dt.datetime(2026, 12, 1), "[]"),
+        ("30-failed.json", 90, dt.datetime(2026, 11, 30), '  }\n]\n\ncursor+abc=\n'),
+        ("30.json", 60, dt.datetime(2026, 12, 2), '"review": "trunc'),
+        ("40.json", 0, dt.datetime(2026, 12, 2), ""),
+    ], "file_name string, size_bytes long, modified_at timestamp_ntz, tail string")
+    records = records_df(spark, [review_record("1", "10.json", 0, "5"), review_record("1", "10.json", 0, "5"),
+                                 review_record("2", "10.json", 1, "6"), review_record("3", "30-failed.json", 0, "7")])
+    status = {r.file_name: (r.status, r.reviews, r.cursor) for r in audit.review_file_status(files, records).collect()}
+    assert status == {"10.json": ("complete", 2, None), "20.json": ("complete", 0, None),
+                      "30-failed.json": ("failed", 1, "cursor+abc="), "30.json": ("corrupt", None, None)}
+    app_list = spark.createDataFrame([(10,), (20,), (30,), (40,), (50,), (50,)], "appid long")
+    pending = {r.appid: r.has_failed_file for r in audit.pending_review_apps(app_list, files).collect()}
+    assert pending == {30: True, 40: False, 50: False}
