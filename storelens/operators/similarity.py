@@ -52,26 +52,34 @@ def reviewer_pair_load(memberships: DataFrame) -> DataFrame:
             .select("steamid", "apps", (F.col("apps") * (F.col("apps") - 1) / 2).cast("bigint").alias("pairs")))
 
 
-def _sliced(memberships: DataFrame, apps_per_slice: int) -> DataFrame:
-    """Memberships with the number of slices their reviewer's pairs are split into."""
-    per = memberships.groupBy("steamid").agg(F.count(F.lit(1)).alias("k"))
-    # Only reviewers above the slice size are listed; their number is at most
-    # memberships / apps_per_slice, and adaptive execution broadcasts the list
+def sliced_pairs(left: DataFrame, right: DataFrame, apps_per_slice: int = APPS_PER_SLICE) -> DataFrame:
+    """Join (steamid, appid1) with (steamid, appid2, ...) per reviewer, split for hot reviewers.
+
+    A reviewer with k > ``apps_per_slice`` left rows gets ceil(k / apps_per_slice)
+    slices: each left row goes to one slice (by a hash of its app) and the
+    reviewer's right rows are copied into every slice, so every combination is
+    made exactly once and one reviewer's combinations spread over many tasks.
+    """
+    per = left.groupBy("steamid").agg(F.count(F.lit(1)).alias("k"))
+    # Only reviewers above the slice size are listed; there are at most
+    # rows / apps_per_slice of them, and adaptive execution broadcasts the list
     # when its measured size is small.
     hot = (per.where(F.col("k") > apps_per_slice)
-           .select("steamid", F.ceil(F.col("k") / F.lit(apps_per_slice)).cast("int").alias("fan")))
-    return (memberships.join(hot, "steamid", "left")
-            .select("steamid", "appid", F.coalesce("fan", F.lit(1)).alias("fan")))
+           .select("steamid", F.ceil(F.col("k") / F.lit(apps_per_slice)).cast("int").alias("_fan")))
+    sliced_left = left.join(hot, "steamid", "left").select(
+        "steamid", "appid1",
+        F.pmod(F.xxhash64("appid1"), F.coalesce("_fan", F.lit(1))).cast("int").alias("_slice"))
+    extra = [c for c in right.columns if c != "steamid"]
+    sliced_right = right.join(hot, "steamid", "left").select(
+        "steamid", *extra, F.explode(F.sequence(F.lit(0), F.coalesce("_fan", F.lit(1)) - 1)).alias("_slice"))
+    return sliced_left.join(sliced_right, ["steamid", "_slice"]).drop("_slice")
 
 
 def co_review_pairs(memberships: DataFrame, apps_per_slice: int = APPS_PER_SLICE) -> DataFrame:
     """One row per reviewer and unordered pair of its apps, ``appid1 < appid2``."""
-    m = _sliced(memberships, apps_per_slice)
-    left = m.select("steamid", F.col("appid").alias("appid1"),
-                    F.pmod(F.xxhash64("appid"), F.col("fan")).cast("int").alias("slice"))
-    right = m.select("steamid", F.col("appid").alias("appid2"),
-                     F.explode(F.sequence(F.lit(0), F.col("fan") - 1)).alias("slice"))
-    return (left.join(right, ["steamid", "slice"])
+    left = memberships.select("steamid", F.col("appid").alias("appid1"))
+    right = memberships.select("steamid", F.col("appid").alias("appid2"))
+    return (sliced_pairs(left, right, apps_per_slice)
             .where(F.col("appid1") < F.col("appid2"))
             .select("steamid", "appid1", "appid2"))
 

@@ -24,8 +24,12 @@ class ChangeLog:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/_batch={batch_id}")
 
-    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """Newest logged row per key; an empty table before the first batch."""
+    def current(self, spark: SparkSession, schema: T.StructType, before: int | None = None) -> DataFrame:
+        """Newest logged row per key; an empty table before the first batch.
+
+        ``before`` limits the log to earlier batches, which is the state a batch
+        (or its replay after a restart) starts from.
+        """
         try:
             logged = spark.read.schema(T.StructType(schema.fields + [T.StructField("_batch", T.LongType())])) \
                 .parquet(self.path)
@@ -33,6 +37,8 @@ class ChangeLog:
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise
             return spark.createDataFrame([], schema)
+        if before is not None:
+            logged = logged.where(F.col("_batch") < before)
         newest = keep_one_per_key(logged, self.keys, [F.col("_batch").desc()])
         return newest.drop("_batch")
 

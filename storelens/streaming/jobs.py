@@ -21,13 +21,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark import cloudpickle
 
-from storelens.operators import loading, similarity
+from storelens.operators import loading
 from storelens.plans.common import LOADED_REVIEWS_SQL, with_ctes
 from storelens.session import warehouse_dir
 from storelens.sources.landing import table_path
-from storelens.sources.tables import publish_checked
 from storelens.streaming import state_functions
 from storelens.streaming.changelog import ChangeLog
+from storelens.streaming.pairs import PairTableMaintainer
 from storelens.streaming.state_functions import EVENT_SCHEMA, WINNER_STATE
 
 # Executors run the stateful function without needing this package installed.
@@ -101,6 +101,8 @@ def winner_events(records: DataFrame) -> DataFrame:
     narrow = loading.good_review_records(records).select(
         loading.strict_integer("recommendationid", "bigint", "recommendationid").alias("recommendationid"),
         "file_name", "rec_pos", "appid",
+        F.coalesce(loading.strict_integer("author.steamid", "bigint", "steamid"), F.lit(0).cast("bigint"))
+        .alias("steamid"),
         F.to_date(loading.epoch_to_timestamp("timestamp_created")).alias("day"), "voted_up")
     return narrow.groupBy("recommendationid").applyInPandasWithState(
         state_functions.winner_events, EVENT_SCHEMA, WINNER_STATE, "append", GroupStateTimeout.NoTimeout)
@@ -135,16 +137,25 @@ def stream_daily_review_volume(spark: SparkSession, data_dir: str, warehouse: st
 
 
 def stream_shared_reviewers(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Keep the pair table current: after the review stream catches up, republish the pairs.
+    """Maintain the shared-reviewer pair table incrementally as review records arrive.
 
-    The reviews are maintained by the streaming load; the pair table is rebuilt
-    from them and published through a checked stage.
+    Review-id change events are summed per (reviewer, app); each micro-batch's
+    changed memberships update only the pairs of their reviewers (see
+    ``storelens.streaming.pairs``).
     """
-    reviews = stream_load_reviews(spark, data_dir, warehouse)
-    folder = stream_folder(spark, "shared_reviewers", table_path(data_dir, "review_records"), warehouse)
-    pairs, _ = publish_checked(similarity.shared_reviewers(reviews), f"{folder}/app_shared_reviewers",
-                               ["appid1", "appid2"])
-    return pairs
+    source = table_path(data_dir, "review_records")
+    folder = stream_folder(spark, "shared_reviewers", source, warehouse)
+    records = landed_rows(spark, data_dir, "review_records")
+    memberships = winner_events(read_stream(spark, data_dir, "review_records", records.schema)) \
+        .groupBy("steamid", "appid").agg(F.sum("sign").cast("bigint").alias("rows"))
+    maintainer = PairTableMaintainer(f"{folder}/state")
+    query = (memberships.writeStream.outputMode("update")
+             .option("checkpointLocation", f"{folder}/checkpoint")
+             .foreachBatch(maintainer.apply)
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+    return maintainer.current(spark)
 
 
 # ---------------------------------------------------------------------------

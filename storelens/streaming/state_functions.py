@@ -15,6 +15,7 @@ from pyspark.sql.streaming.state import GroupState
 EVENT_SCHEMA = T.StructType([
     T.StructField("recommendationid", T.LongType()),
     T.StructField("appid", T.IntegerType()),
+    T.StructField("steamid", T.LongType()),
     T.StructField("day", T.DateType()),
     T.StructField("voted_up", T.BooleanType()),
     T.StructField("sign", T.IntegerType()),
@@ -23,14 +24,23 @@ WINNER_STATE = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("rec_pos", T.IntegerType()),
     T.StructField("appid", T.IntegerType()),
+    T.StructField("steamid", T.LongType()),
     T.StructField("day", T.DateType()),
     T.StructField("voted_up", T.BooleanType()),
 ])
+_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
 
 
+def _flag(value):
+    return None if value is None or pd.isna(value) else bool(value)
+
 
 def winner_events(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per review id: emit -1 for the old winner and +1 for the new one when a better record arrives."""
+    """Per review id: emit -1 for the old winner and +1 for the new one when a better record arrives.
+
+    The winner is the record with the smallest (file_name, rec_pos); the state keeps
+    it, so a later-arriving better copy retracts the one counted before.
+    """
     best = state.get if state.exists else None
     candidate = None
     for pdf in batches:
@@ -38,13 +48,13 @@ def winner_events(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         if candidate is None or (top["file_name"], top["rec_pos"]) < (candidate["file_name"], candidate["rec_pos"]):
             candidate = top
     if candidate is None or (best is not None and (best[0], best[1]) <= (candidate["file_name"], candidate["rec_pos"])):
-        yield pd.DataFrame(columns=[f.name for f in EVENT_SCHEMA.fields])
+        yield pd.DataFrame(columns=_COLUMNS)
         return
     rows = []
     if best is not None:
-        rows.append((key[0], best[2], best[3], best[4], -1))
-    rows.append((key[0], int(candidate["appid"]), candidate["day"], bool(candidate["voted_up"])
-                 if candidate["voted_up"] is not None and not pd.isna(candidate["voted_up"]) else None, 1))
-    state.update((candidate["file_name"], int(candidate["rec_pos"]), int(candidate["appid"]),
-                  candidate["day"], rows[-1][3]))
-    yield pd.DataFrame(rows, columns=[f.name for f in EVENT_SCHEMA.fields])
+        rows.append((key[0], best[2], best[3], best[4], best[5], -1))
+    new = (key[0], int(candidate["appid"]), int(candidate["steamid"]), candidate["day"],
+           _flag(candidate["voted_up"]), 1)
+    rows.append(new)
+    state.update((candidate["file_name"], int(candidate["rec_pos"]), new[1], new[2], new[3], new[4]))
+    yield pd.DataFrame(rows, columns=_COLUMNS)

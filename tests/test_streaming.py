@@ -53,6 +53,15 @@ def test_review_streams_match_batch_and_survive_restarts(spark, sf001, scratch_d
     again = stream_jobs.stream_load_reviews(spark, data_dir, warehouse)
     assert again.count() == batch_reviews.count()
 
+    pairs_early_dir = os.path.join(scratch_dir, "pairs-landing")
+    os.makedirs(pairs_early_dir)
+    _arrive(paths, pairs_early_dir, "review_records", 2)
+    early_pairs = stream_jobs.stream_shared_reviewers(spark, pairs_early_dir, warehouse)
+    assert sorted(early_pairs.collect()) == sorted(similarity.shared_reviewers(partial).collect())
+    _arrive(paths, pairs_early_dir, "review_records", 4)
+    pairs = stream_jobs.stream_shared_reviewers(spark, pairs_early_dir, warehouse)
+    assert sorted(pairs.collect()) == sorted(similarity.shared_reviewers(batch_reviews).collect())
+
     counts = stream_jobs.stream_app_review_counts(spark, data_dir, warehouse)
     want = similarity.review_counts(batch_reviews)
     assert sorted(counts.collect()) == sorted(want.collect())
