@@ -104,7 +104,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
 
     The walk matrix of an undirected graph has real eigenvalues in [-1, 1], so
     the damped iteration's spectrum lies in [-d, d] and Chebyshev
-    semi-iteration applies: it contracts the error by about
+    semi-iteration applies: it shrinks the error by about
     (1 - sqrt(1 - d^2)) / d per round (0.56 for d = 0.85) instead of d.
     """
     spark = vertices.sparkSession

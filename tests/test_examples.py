@@ -475,7 +475,7 @@ def test_catalogue_worked_example(spark):
     assert cells == {(0, 90): 1, (4, 99): 1}
 
 
-def _tags_filter_reference(ids, white, black):
+def _tags_filter_by_hand(ids, white, black):
     present = set(i for i in (ids or []) if i is not None)
     if white:
         if len([w for w in white if w in present]) != len(white) or len(set(white)) != len(white) \
@@ -499,7 +499,7 @@ def test_tag_filter_properties(spark):
     collect()
     df = spark.createDataFrame([(i, *c) for i, c in enumerate(cases)], "i int, ids array<int>, w array<int>, b array<int>")
     got = {r.i: r.p for r in df.select("i", ids_filter(F.col("ids"), F.col("w"), F.col("b")).alias("p")).collect()}
-    assert got == {i: _tags_filter_reference(*c) for i, c in enumerate(cases)}
+    assert got == {i: _tags_filter_by_hand(*c) for i, c in enumerate(cases)}
 
 
 def test_review_file_audits_on_built_listing(spark):

@@ -35,7 +35,7 @@ def test_review_streams_match_batch_and_survive_restarts(spark, sf001, scratch_d
     os.makedirs(data_dir)
     warehouse = os.path.join(scratch_dir, "warehouse")
     paths = _land(spark, sf001, "review_records", scratch_dir, 4, seed=5)
-    # the batch reference reads the same rows
+    # the batch load reads the same rows
     shutil.copy(os.path.join(sf001, "review_records.parquet"), os.path.join(scratch_dir, "all.parquet"))
     batch_reviews = loading.load_reviews(spark.read.parquet(os.path.join(scratch_dir, "all.parquet")))
 
