@@ -90,7 +90,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-8, max_rounds: int = 1000) -> DataFrame:
+             tolerance: float = 1e-7, max_rounds: int = 1000) -> DataFrame:
     """Weighted PageRank on an undirected edge list; ranks sum to 1.
 
     rank(v) = (1 - d) / N + d * (sum over neighbours u of rank(u) w(u,v) / W(u)
