@@ -60,31 +60,43 @@ class _Rounds:
             self._cached.pop().unpersist()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+class NotConvergedError(RuntimeError):
+    """An iteration reached its round limit before its result was final."""
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, id_column: str = "appid",
+                         max_rounds: int = 200) -> DataFrame:
     """Label every vertex with the smallest id in its connected component.
 
     A round gives each vertex the smallest label among itself and its
     neighbours, then replaces each label by that label's own label (pointer
-    jumping), which shortens chains quickly. It stops when no label changes.
+    jumping), which shortens chains quickly. It stops when no label changes, and
+    raises ``NotConvergedError`` if that takes more than ``max_rounds``.
     """
     parts = _partitions(vertices)
-    links = cut_lineage(undirected(edges).select("src", "dst").repartition(parts, "src"))
-    labels = cut_lineage(vertices.select("appid", F.col("appid").alias("label")).repartition(parts, "appid"))
+    links = cut_lineage(edges.select(F.col("source").alias("src"), F.col("target").alias("dst"))
+                        .unionByName(edges.select(F.col("target").alias("src"), F.col("source").alias("dst")))
+                        .repartition(parts, "src"))
+    labels = cut_lineage(vertices.select(F.col(id_column).alias("id"), F.col(id_column).alias("label"))
+                         .repartition(parts, "id"))
     rounds = _Rounds()
-    for round_no in range(1, max_rounds + 1):
-        offered = links.join(labels.select(F.col("appid").alias("src"), "label"), "src") \
-            .select(F.col("dst").alias("appid"), "label")
-        spread = labels.unionByName(offered).groupBy("appid").agg(F.min("label").alias("label"))
-        parent = spread.select(F.col("appid").alias("label"), F.col("label").alias("_jump"))
+    changed = 1
+    round_no = 0
+    while changed:
+        round_no += 1
+        if round_no > max_rounds:
+            raise NotConvergedError(f"components still change after {max_rounds} rounds")
+        offered = links.join(labels.select(F.col("id").alias("src"), "label"), "src") \
+            .select(F.col("dst").alias("id"), "label")
+        spread = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
+        parent = spread.select(F.col("id").alias("label"), F.col("label").alias("_jump"))
         jumped = spread.join(parent, "label", "left") \
-            .select("appid", F.least("label", F.coalesce("_jump", "label")).alias("label"))
+            .select("id", F.least("label", F.coalesce("_jump", "label")).alias("label"))
         nxt = rounds.keep(jumped, round_no)
-        changed = nxt.join(labels.select("appid", F.col("label").alias("_old")), "appid") \
+        changed = nxt.join(labels.select("id", F.col("label").alias("_old")), "id") \
             .where(F.col("label") != F.col("_old")).limit(1).count()
         labels = nxt
-        if changed == 0:
-            break
-    result = cut_lineage(labels.select("appid", F.col("label").alias("component")))
+    result = cut_lineage(labels.select(F.col("id").alias(id_column), F.col("label").alias("component")))
     rounds.release()
     return result
 
@@ -100,7 +112,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     vertices whose rank is spread evenly, that rank has the closed form
     (1 - d) / (N - d k) for k such vertices; it is also the constant term of
     every other vertex. Only vertices with edges are iterated, until the largest
-    relative change in a round is below ``tolerance``.
+    relative change in a round is below ``tolerance``; ``NotConvergedError`` is
+    raised if that takes more than ``max_rounds``.
 
     The walk matrix of an undirected graph has real eigenvalues in [-1, 1], so
     the damped iteration's spectrum lies in [-d, d] and Chebyshev
@@ -144,6 +157,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
         ranks = state.select("appid", "rank")
         if delta is not None and delta < tolerance:
             break
+    else:
+        raise NotConvergedError(f"ranks still change by more than {tolerance} after {max_rounds} rounds")
     ranks = cut_lineage(ranks)
     rounds.release()
     isolated = vertex_ids.join(ranks, "appid", "left_anti").select("appid", F.lit(base).alias("rank"))
