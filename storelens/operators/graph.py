@@ -1,11 +1,9 @@
 """Iterative graph algorithms on the games map: connected components and PageRank.
 
 Both iterate joins and aggregates over DataFrames. The inputs are checkpointed
-once; the edge list and the per-vertex state are hash-partitioned on the same
-key, so each round shuffles only the messages. Each round's state is cached, so
-a round's plan starts from the previous round's result, and every few rounds
-the state is checkpointed to the shared checkpoint folder, which bounds the
-work lost with an executor. Convergence checks return single numbers.
+once, and each round's state is checkpointed to the shared checkpoint folder: a
+round's plan starts from plain rows however many rounds went before, and a lost
+executor costs one round at most. Convergence checks return single numbers.
 """
 
 from __future__ import annotations
@@ -15,8 +13,6 @@ from pyspark.sql import functions as F
 
 from storelens.session import cut_lineage
 
-CHECKPOINT_EVERY = 5
-
 
 def undirected(edges: DataFrame) -> DataFrame:
     """Both directions of each (source, target, weight) edge as (src, dst, weight)."""
@@ -35,31 +31,6 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-class _Rounds:
-    """Materialised per-round states of an iteration.
-
-    A round's state is cached; every ``CHECKPOINT_EVERY`` rounds it is
-    checkpointed instead and the cached states before it are released, newest
-    first, so no released cache has a cached dependent left to rebuild.
-    """
-
-    def __init__(self) -> None:
-        self._cached: list[DataFrame] = []
-
-    def keep(self, state: DataFrame, round_no: int) -> DataFrame:
-        if round_no % CHECKPOINT_EVERY == 0:
-            kept = cut_lineage(state)
-            self.release()
-            return kept
-        kept = state.cache()
-        self._cached.append(kept)
-        return kept
-
-    def release(self) -> None:
-        while self._cached:
-            self._cached.pop().unpersist()
-
-
 class NotConvergedError(RuntimeError):
     """An iteration reached its round limit before its result was final."""
 
@@ -79,26 +50,18 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_column: str =
                         .repartition(parts, "src"))
     labels = cut_lineage(vertices.select(F.col(id_column).alias("id"), F.col(id_column).alias("label"))
                          .repartition(parts, "id"))
-    rounds = _Rounds()
-    changed = 1
-    round_no = 0
-    while changed:
-        round_no += 1
-        if round_no > max_rounds:
-            raise NotConvergedError(f"components still change after {max_rounds} rounds")
+    for _ in range(max_rounds):
         offered = links.join(labels.select(F.col("id").alias("src"), "label"), "src") \
-            .select(F.col("dst").alias("id"), "label")
-        spread = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        parent = spread.select(F.col("id").alias("label"), F.col("label").alias("_jump"))
-        jumped = spread.join(parent, "label", "left") \
-            .select("id", F.least("label", F.coalesce("_jump", "label")).alias("label"))
-        nxt = rounds.keep(jumped, round_no)
-        changed = nxt.join(labels.select("id", F.col("label").alias("_old")), "id") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = nxt
-    result = cut_lineage(labels.select(F.col("id").alias(id_column), F.col("label").alias("component")))
-    rounds.release()
-    return result
+            .select(F.col("dst").alias("id"), "label", F.lit(None).alias("old"))
+        spread = labels.select("id", "label", F.col("label").alias("old")).unionByName(offered) \
+            .groupBy("id").agg(F.min("label").alias("label"), F.max("old").alias("old"))
+        parent = labels.select(F.col("id").alias("label"), F.col("label").alias("jump"))
+        state = cut_lineage(spread.join(parent, "label").select(
+            "id", F.col("jump").alias("label"), (F.col("jump") != F.col("old")).alias("changed")))
+        labels = state.select("id", "label")
+        if state.where("changed").isEmpty():
+            return labels.select(F.col("id").alias(id_column), F.col("label").alias("component"))
+    raise NotConvergedError(f"components still change after {max_rounds} rounds")
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
@@ -136,7 +99,6 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     base = (1.0 - damping) / (n - damping * k)
     ranks = cut_lineage(linked_ids.select("appid", F.lit(base / (1.0 - damping)).alias("rank"))
                         .repartition(parts, "appid"))
-    rounds = _Rounds()
     state = ranks.select("appid", "rank", F.col("rank").alias("_prev"))
     omega = 1.0
     rho2 = damping * damping
@@ -152,14 +114,12 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
             (F.lit(omega) * (F.lit(base) + damping * F.col("_in") - F.col("_prev"))
              + F.col("_prev")).alias("rank"),
             F.col("rank").alias("_prev"))
-        state = rounds.keep(step, round_no)
+        state = cut_lineage(step)
         delta = state.agg(F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank"))).first()[0]
         ranks = state.select("appid", "rank")
         if delta is not None and delta < tolerance:
             break
     else:
         raise NotConvergedError(f"ranks still change by more than {tolerance} after {max_rounds} rounds")
-    ranks = cut_lineage(ranks)
-    rounds.release()
     isolated = vertex_ids.join(ranks, "appid", "left_anti").select("appid", F.lit(base).alias("rank"))
     return ranks.unionByName(isolated)
