@@ -11,10 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import decontamination, near_duplicates, quality_rules, repeated_lines, sentence_pieces
+from storelens.llm import (
+    decontamination, language_id, near_duplicates, personal_data, quality_classifier, quality_rules, repeated_lines,
+    secret_scan, sentence_pieces, token_files)
+from storelens.session import require_checkpoint_dir, run_id
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+# Training counts every grade alike although most documents are good, so a good one rarely falls below this.
+LEAST_TOP_PROBABILITY = 0.2
 
 
 def tokenizer_file(name: str) -> str:
@@ -30,11 +35,57 @@ def _sha256_of_list(items: Column) -> Column:
     return F.sha2(F.array_join(items, ",").cast("binary"), 256)
 
 
+def _count(spans: str, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def describe_spans(spans: Column, kinds: tuple[str, ...]) -> Column:
+    """Spans as text: kind:first:after, joined by commas."""
+    names = F.array(*map(F.lit, kinds))
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.element_at(names, s["kind"] + 1), s["first"], s["after"])), ",")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts and a digest of the pattern matches, and all spans."""
+    found = secret_scan.find_secrets(documents(spark, data_dir))
+    kinds = secret_scan.KINDS
+    return found.select("doc_id", *(_count("base_secrets", i).alias(f"n_{kinds[i]}") for i in range(3)),
+                        F.sha2(describe_spans(F.col("base_secrets"), kinds).cast("binary"), 256).alias("base_sha256"),
+                        describe_spans(F.col("secrets"), kinds).alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what is written plainly, and all spans."""
+    found = personal_data.find_personal_data(documents(spark, data_dir))
+    kinds = personal_data.KINDS
+    return found.select("doc_id", *(_count("base_spans", i).alias(f"n_{kind}") for i, kind in enumerate(kinds)),
+                        F.sha2(describe_spans(F.col("base_spans"), kinds).cast("binary"), 256).alias("base_sha256"),
+                        describe_spans(F.col("spans"), kinds).alias("spans"))
+
+
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them restores its text."""
     return sentence_pieces.encode_documents(documents(spark, data_dir), tokenizer_file(PIECE_MODEL), verify=True)
 
 
+def graded_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of every document: 0 toxic, 1 poor, 2 good; and whether it is worth keeping."""
+    docs = documents(spark, data_dir)
+    grade = F.when(F.col("toxic") == 1, 0).otherwise(1 + F.col("quality"))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", grade.alias("grade"))
+    graded = quality_classifier.grade_documents(docs, quality_classifier.train(docs, labels), least_grade=2)
+    return graded.select("doc_id", "expected_grade", F.col("p_tail").alias("p_good"),
+                         (F.col("p_tail") >= LEAST_TOP_PROBABILITY).alias("kept"))
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as compressed token files, read them back and describe each document's ids."""
+    folder = f"{require_checkpoint_dir(spark)}/token-files-{run_id()}"
+    token_files.write_token_files(documents(spark, data_dir), folder, tokenizer_file(BYTE_TOKENIZER))
+    return token_files.read_token_files(spark, folder, digest=True)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, those inside benchmark passages, and the benchmark items found."""
     found = decontamination.find_benchmark_passages(
@@ -62,3 +113,12 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines of passages that an earlier document holds."""
     return repeated_lines.remove_repeated_lines(documents(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, from models of the labelled documents outside the held-out quarter."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    models = language_id.train(docs.where(~held_out))
+    found = language_id.identify(docs, models)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "bits", "accepted")
