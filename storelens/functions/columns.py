@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # Multiplier of the store's rough revenue estimate: price x reviews x 24.5.
 REVENUE_MULTIPLIER = Decimal("24.5")
 
+# White space that may surround a number.
+BLANKS = " \t\n\r\x0b\x0c"
 # Whole numbers with an optional sign; surrounding blanks are trimmed first.
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
@@ -31,7 +33,7 @@ def strict_integer(text: Column | str, type_name: str, what: str) -> Column:
     the job with a message naming ``what``.
     """
     raw = col_of(text)
-    trimmed = F.trim(raw.cast("string"))
+    trimmed = F.trim(raw.cast("string"), F.lit(BLANKS))
     parsed = trimmed.try_cast(type_name)
     bad = raw.isNotNull() & (~trimmed.rlike(_INTEGER_TEXT) | parsed.isNull())
     return F.when(bad, F.raise_error(
@@ -42,7 +44,7 @@ def strict_integer(text: Column | str, type_name: str, what: str) -> Column:
 def strict_decimal(text: Column | str, type_name: str, what: str) -> Column:
     """Parse decimal text into ``type_name``; NULL stays NULL, garbage fails the job."""
     raw = col_of(text)
-    parsed = F.trim(raw).try_cast(type_name)
+    parsed = F.trim(raw, F.lit(BLANKS)).try_cast(type_name)
     return F.when(raw.isNotNull() & parsed.isNull(), F.raise_error(
         F.concat(F.lit(f"invalid {what}: '"), raw, F.lit("'")))
     ).otherwise(parsed)

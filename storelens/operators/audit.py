@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
+from storelens.functions.columns import BLANKS
 from pyspark.sql.window import Window
 
 from storelens.operators.loading import GOOD_REVIEW_FILE
@@ -52,7 +54,7 @@ def review_file_status(review_files: DataFrame, review_records: DataFrame) -> Da
     with_status = counted.withColumn("status", status)
     return with_status.select(
         "file_name",
-        F.regexp_extract("file_name", r"^([0-9]+)", 1).cast("int").alias("appid"),
+        F.regexp_extract("file_name", r"^([0-9]+)", 1).try_cast("int").alias("appid"),
         "status",
         F.when(F.col("status") == "corrupt", F.lit(None).cast("bigint"))
          .otherwise(F.coalesce("positions", F.lit(0)).cast("bigint")).alias("reviews"),
@@ -114,8 +116,8 @@ def review_load_rejects(review_records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.first("recommendationid").alias("recommendationid"))
     good_name = F.col("file_name").rlike(GOOD_REVIEW_FILE)
     id_ok = F.col("recommendationid").rlike(_INTEGER_TEXT) & \
-        F.trim("recommendationid").try_cast("bigint").isNotNull()
-    typed = positions.withColumn("_id", F.when(good_name & id_ok, F.trim("recommendationid").try_cast("bigint")))
+        F.trim("recommendationid", F.lit(BLANKS)).try_cast("bigint").isNotNull()
+    typed = positions.withColumn("_id", F.when(good_name & id_ok, F.trim("recommendationid", F.lit(BLANKS)).try_cast("bigint")))
     # Only positions that can be kept are ranked, so rows without a usable id
     # (failed files, bad names or ids) never gather under one NULL window key.
     first = Window.partitionBy("_id").orderBy("file_name", "rec_pos")
@@ -138,7 +140,7 @@ def duplicate_review_ids(review_records: DataFrame) -> DataFrame:
     rows disagree outside file name and position (NULL equal to NULL). Only the
     rows of repeated ids reach the distinct counts.
     """
-    typed = review_records.withColumn("_id", F.trim("recommendationid").try_cast("bigint")) \
+    typed = review_records.withColumn("_id", F.trim("recommendationid", F.lit(BLANKS)).try_cast("bigint")) \
         .where(F.col("_id").isNotNull())
     repeated = typed.groupBy("_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_id")
     rows = typed.join(repeated, "_id", "left_semi")
@@ -197,3 +199,25 @@ def catalog_gaps(app_list: DataFrame, store_items: DataFrame, review_files: Data
                         F.coalesce("has_store_item", F.lit(False)).alias("has_store_item"),
                         F.coalesce("has_review_file", F.lit(False)).alias("has_review_file"))
     return flags.where(~(F.col("listed") & F.col("has_store_item") & F.col("has_review_file")))
+
+
+def fetch_plan(apps: DataFrame, review_files: DataFrame, review_records: DataFrame) -> DataFrame:
+    """How far the review fetch of the given apps has come, and a row with appid NULL for all of them.
+
+    An app is pending until its review file is complete. ``cursor`` is where a failed fetch of a
+    pending app stopped.
+    """
+    names = apps.select("appid", F.col("reviews.total_reviews").cast("bigint").alias("expected"),
+                        _decimal_name(F.col("appid"), ".json").alias("file_name"),
+                        _decimal_name(F.col("appid"), FAILED_SUFFIX).alias("failed_name"))
+    good = good_file_appids(review_files)
+    landed = positions_per_file(review_records).join(good, "file_name", "right") \
+        .select("file_name", F.coalesce("positions", F.lit(0)).alias("landed"))
+    last_line = F.regexp_replace(F.substring_index(F.regexp_replace("tail", _TRAILING_BLANKS, ""), "\n", -1), _EDGE_BLANKS, "")
+    stopped = review_files.select(F.col("file_name").alias("failed_name"), last_line.alias("cursor"))
+    per_app = names.join(landed, "file_name", "left").join(stopped, "failed_name", "left").select(
+        "appid", "expected", F.coalesce("landed", F.lit(0)).cast("bigint").alias("landed"),
+        F.col("landed").isNull().alias("pending"), F.when(F.col("landed").isNull(), F.col("cursor")).alias("cursor"))
+    total = per_app.agg(F.coalesce(F.sum("expected"), F.lit(0)).alias("expected"), F.coalesce(F.sum("landed"), F.lit(0)).alias("landed"),
+                        F.coalesce(F.bool_or("pending"), F.lit(False)).alias("pending"))
+    return per_app.unionByName(total.select(F.lit(None).cast("int").alias("appid"), "*", F.lit(None).cast("string").alias("cursor")))

@@ -23,12 +23,11 @@ def resolve_tag_names(apps: DataFrame, tags: DataFrame) -> DataFrame:
     """Per app, its (tagname, weight) list in tag order; unknown ids drop out.
 
     An app without any known tag gets NULL, not an empty list. The tag catalogue
-    is a fixed, small list, so it is broadcast; the exploded rows keep the apps'
-    partitioning by ``appid``, so regrouping and joining back need no shuffle.
+    is small, so adaptive execution broadcasts it after checking its size.
     """
     exploded = apps.select("appid", F.posexplode("tagids").alias("pos", "tag")) \
         .select("appid", "pos", F.col("tag.tagid").alias("tagid"), F.col("tag.weight").alias("weight"))
-    named = exploded.join(F.broadcast(tags.select("tagid", "tagname")), "tagid")
+    named = exploded.join(tags.select("tagid", "tagname"), "tagid")
     grouped = named.groupBy("appid").agg(
         F.sort_array(F.collect_list(F.struct("pos", "tagname", "weight"))).alias("_tags"))
     tagnames = grouped.select(
@@ -122,7 +121,7 @@ def tag_revenue_summary(apps: DataFrame, tags: DataFrame) -> DataFrame:
     rows = with_revenue(apps).select(
         F.explode(F.array_distinct(tag_ids("tagids"))).alias("tagid"),
         "price", "percent_positive", "revenue_estimate")
-    known = rows.join(F.broadcast(tags.select("tagid", "tagname")), "tagid")
+    known = rows.join(tags.select("tagid", "tagname"), "tagid")
     return known.groupBy("tagid", "tagname").agg(
         F.count(F.lit(1)).alias("apps"),
         F.count(F.when(F.col("price") > 0, True)).alias("paid_apps"),

@@ -76,5 +76,17 @@ def release_year_summary(apps: DataFrame) -> DataFrame:
     return apps.groupBy(F.year("release_date").alias("year")).agg(
         F.count(F.lit(1)).alias("apps"),
         F.count(F.when(paid, True)).alias("paid_apps"),
-        F.avg(F.when(paid, F.col("price"))).cast("double").alias("avg_paid_price"),
+        F.avg(F.when(paid, F.col("price").cast("double"))).alias("avg_paid_price"),
         F.sum("reviews.total_reviews").cast("bigint").alias("store_reviews"))
+
+
+def tag_release_trends(apps: DataFrame, tags: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """Per known tag and release year: apps, their store reviews, and their share of all the year's apps."""
+    released = released_apps(apps, as_of).join(
+        apps.select("appid", F.array_distinct("tagids.tagid").alias("ids"), F.col("reviews.total_reviews").alias("total")), "appid") \
+        .select(F.year("release_day").alias("year"), "ids", "total")
+    per_year = released.groupBy("year").agg(F.count(F.lit(1)).alias("year_apps"))
+    per_tag = released.select("year", "total", F.explode("ids").alias("tagid")).groupBy("tagid", "year").agg(
+        F.count(F.lit(1)).alias("apps"), F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("store_reviews"))
+    return per_tag.join(tags, "tagid").join(per_year, "year").select(
+        "tagid", "tagname", "year", "apps", "store_reviews", (F.col("apps") / F.col("year_apps")).alias("release_share"))

@@ -139,3 +139,12 @@ def review_text_stats(reviews: DataFrame) -> DataFrame:
         F.avg(length).cast("double").alias("avg_chars"),
         F.max(length).cast("int").alias("max_chars"),
         F.count(F.when(length > LONG_REVIEW_CHARS, True)).alias("long_reviews"))
+
+
+def review_language_mix(reviews: DataFrame, languages: DataFrame) -> DataFrame:
+    """Loaded reviews per app and language, and their share of the app's; unknown languages count as NULL."""
+    named = reviews.select("appid", "recommendationid").join(
+        languages.select("recommendationid", "language"), "recommendationid", "left")
+    counts = named.groupBy("appid", "language").agg(F.count(F.lit(1)).alias("reviews"))
+    totals = counts.groupBy("appid").agg(F.sum("reviews").alias("total"))
+    return counts.join(totals, "appid").select("appid", "language", "reviews", (F.col("reviews") / F.col("total")).alias("share"))

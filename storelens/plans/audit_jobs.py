@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelens.operators import audit
 from storelens.plans.common import LOADED_APPS_SQL, loaded_apps, with_ctes
 from storelens.sources.landing import read_table
 
+# Tag whose apps' review fetch is followed closely.
+FOLLOWED_TAG = 913553
+
 
 def review_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty landed review file as complete, failed or corrupt."""
@@ -27,6 +31,13 @@ def review_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                                  read_table(spark, data_dir, "review_records"))
 
 
+def chosen_apps_fetch_plan(spark: SparkSession, data_dir: str, apps: DataFrame | None = None) -> DataFrame:
+    """Fetch progress of chosen apps (column ``appid``); by default the apps tagged ``FOLLOWED_TAG``."""
+    loaded = loaded_apps(spark, data_dir)
+    chosen = loaded.where(F.array_contains("tagids.tagid", FOLLOWED_TAG)) if apps is None else loaded.join(apps, "appid", "left_semi")
+    return audit.fetch_plan(chosen, read_table(spark, data_dir, "review_files"), read_table(spark, data_dir, "review_records"))
+
+
 def review_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed review records the load does not keep, with their reason."""
     return audit.review_load_rejects(read_table(spark, data_dir, "review_records"))

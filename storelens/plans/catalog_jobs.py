@@ -27,13 +27,12 @@ def tag_filtered_apps(spark: SparkSession, data_dir: str) -> DataFrame:
 def tags_filter_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tag test called by name from SQL text, with NULL, whitelist and blacklist arguments."""
     register_tags_filter(spark)
-    loaded_apps(spark, data_dir).createOrReplaceTempView("apps")
     return spark.sql("""
         SELECT appid,
                tags_filter(tagids, NULL, NULL) AS passes_none,
                tags_filter(tagids, array(1044906, 392787), array()) AS passes_white,
                tags_filter(tagids, array(), array(538811, NULL)) AS passes_black
-        FROM apps""")
+        FROM {apps}""", apps=loaded_apps(spark, data_dir))
 
 
 def paid_app_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.operators import releases
-from storelens.plans.common import LOADED_APPS_SQL, loaded_apps, with_ctes
+from storelens.plans.common import LOADED_APPS_SQL, loaded_apps, loaded_tags, with_ctes
 
 # Cut-off day and year span of the calendar reports.
 AS_OF = dt.date(2025, 12, 31)
@@ -19,6 +19,11 @@ def released_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.released_apps(loaded_apps(spark, data_dir), AS_OF, range(FIRST_YEAR, LAST_YEAR + 1))
 
 
+def tag_release_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps and store reviews per tag and release year, to see which tags grow."""
+    return releases.tag_release_trends(loaded_apps(spark, data_dir), loaded_tags(spark, data_dir), AS_OF)
+
+
 def daily_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Releases per day up to the cut-off."""
     return releases.daily_releases(loaded_apps(spark, data_dir), AS_OF)

@@ -29,6 +29,11 @@ def helpful_reviews_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_stats.helpful_reviews(loaded_reviews(spark, data_dir), 3)
 
 
+def review_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each app's loaded reviews by language."""
+    return review_stats.review_language_mix(loaded_reviews(spark, data_dir), read_table(spark, data_dir, "review_languages"))
+
+
 def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews, apps, positive votes and first and last review per reviewer."""
     return review_stats.reviewer_activity(loaded_reviews(spark, data_dir))

@@ -34,14 +34,6 @@ def build_session(master: str | None = None, app_name: str = "storelens",
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir``, if the session has one."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    return spark.conf.get("spark.checkpoint.dir", None) or None
-
-
 def require_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder, setting it from the conf when only the conf names it."""
     sc = spark.sparkContext
@@ -68,13 +60,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def warehouse_dir(spark: SparkSession) -> str:
     """Root folder of the tables the write jobs produce.
 
-    ``spark.storelens.warehouse.dir`` wins; otherwise a folder inside the shared
-    checkpoint location; otherwise Spark's own SQL warehouse folder.
+    ``spark.storelens.warehouse.dir`` wins; otherwise a folder inside the configured
+    ``spark.checkpoint.dir``; otherwise Spark's own SQL warehouse folder. All three stay the
+    same from one session to the next, so tables are found again and streams resume.
     """
     configured = spark.conf.get("spark.storelens.warehouse.dir", None)
     if configured:
         return configured.rstrip("/")
-    shared = checkpoint_dir(spark)
+    # Not the session's own checkpoint folder, which is a new one inside the configured folder each time.
+    shared = spark.conf.get("spark.checkpoint.dir", None)
     if shared:
         return shared.rstrip("/") + "/storelens-warehouse"
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/storelens"

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from storelens.functions.columns import BLANKS
+
 LANDING_TABLES = ("tag_list", "app_list", "store_items", "review_records", "review_files")
 
 # Landing schemas. Figures that may arrive quoted are read as text and parsed later.
@@ -127,14 +129,19 @@ def scan_review_files(spark: SparkSession, folder: str) -> DataFrame:
     """List the review landing folder: name, size, modification time and the file's tail.
 
     Each file is read whole (``wholetext``), so this is meant for auditing, not
-    for loading; the tail is the last 200 characters.
+    for loading. The tail is the last 200 characters before trailing
+    blanks or, in files of several lines, the last line if it is longer, and the blanks.
     """
     raw = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
+    # Length of the last line that isn't blank; 0 for a file of one line.
+    ended = F.rtrim(F.col("value"), F.lit(BLANKS))
+    last_line = F.when(ended.contains("\n"), F.length(F.substring_index(ended, "\n", -1))).otherwise(0)
     return raw.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_size").alias("size_bytes"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.expr("substring(value, greatest(length(value) - 199, 1))").alias("tail"),
+        F.substring("value", F.greatest(F.lit(1), F.length(ended) + 1 - F.greatest(F.lit(200), last_line)),
+                    F.length("value")).alias("tail"),
     )
 
 

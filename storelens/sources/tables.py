@@ -73,6 +73,7 @@ def export_csv(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("nullValue", None).option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
@@ -85,6 +86,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
     return (spark.read.schema(schema)
             .option("header", True).option("quote", '"').option("escape", '"')
             .option("multiLine", True).option("nullValue", "\u0001")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
 

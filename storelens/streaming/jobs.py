@@ -33,7 +33,6 @@ from storelens.streaming.state_functions import EVENT_SCHEMA, WINNER_STATE
 # Executors run the stateful function without needing this package installed.
 cloudpickle.register_pickle_by_value(state_functions)
 
-FILES_PER_TRIGGER = 1
 
 def stream_folder(spark: SparkSession, name: str, source: str, warehouse: str | None = None) -> str:
     """Checkpoint and log folder of one streaming job over one source."""
@@ -41,25 +40,28 @@ def stream_folder(spark: SparkSession, name: str, source: str, warehouse: str |
     return f"{(warehouse or warehouse_dir(spark)).rstrip('/')}/streams/{name}-{tag}"
 
 
-def _glob(table: str) -> str:
-    return f"{table}{{,-*}}.parquet"
+def _landed(data_dir: str, table: str) -> str:
+    """Pattern of a table's landing files, or folders of part files."""
+    return f"{data_dir.rstrip('/')}/{table}{{,-*}}.parquet"
 
 
 def landed_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The landing files of ``table`` that are in ``data_dir`` now, read as a batch."""
-    return spark.read.option("pathGlobFilter", _glob(table)).parquet(data_dir)
+    return spark.read.parquet(_landed(data_dir, table))
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: str, schema: T.StructType) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, table: str, schema: T.StructType,
+                files_per_trigger: int | None = None) -> DataFrame:
     """Landing rows of ``table`` as a stream of Parquet files arriving in ``data_dir``.
 
-    Files named ``<table>.parquet`` or ``<table>-<anything>.parquet`` are picked up
-    in arrival order, a few per micro-batch.
+    Files named ``<table>.parquet`` or ``<table>-<anything>.parquet``, and the part files of
+    folders with such names, are picked up in arrival order: all that are there, or
+    ``files_per_trigger`` in each micro-batch.
     """
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-            .option("pathGlobFilter", _glob(table))
-            .parquet(data_dir))
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(_landed(data_dir, table))
 
 
 def run_to_end(stream: DataFrame, folder: str, log: ChangeLog, output_mode: str = "update") -> None:
