@@ -16,6 +16,7 @@ The format is a folder of Parquet files, which Spark writes safely from any exec
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from collections.abc import Iterator
@@ -46,37 +47,79 @@ P = np.uint64(PRECISION)
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
+# The split pattern of byte-level tokenizers, for texts in Latin letters: every match is encoded alone.
+_LETTERS = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+_DIGITS = "0-9\xb2\xb3\xb9\xbc-\xbe"
+PIECE = re.compile(f"'(?:[sdmt]|ll|ve|re)| ?[{_LETTERS}]+| ?[{_DIGITS}]+| ?[^{_SPACE}{_LETTERS}{_DIGITS}]+"
+                   f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+OTHER_SCRIPT = re.compile("[^\x01-\u024f\u2010-\u2027\u20ac]")
+# Stands between pieces that are encoded together. No merge of the tokenizer may hold it.
+BETWEEN = "\0"
+PIECES_AT_ONCE = 200
+
 
 class TextEncoder:
-    """Encodes texts in one task and remembers the ids of the chunks it has met."""
+    """Encodes texts in one task and remembers the ids of the pieces it has met.
+
+    Splitting takes the tokenizers library longer than merging, so where the tokenizer splits by
+    the usual byte-level pattern, Latin texts are split here and their new pieces encoded many at once.
+    """
 
     def __init__(self, definition: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.merger = None
+        parts = json.loads(definition)
+        splitter = parts.get("pre_tokenizer") or {}
+        if (parts.get("normalizer") is None and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+                and not splitter["add_prefix_space"]):
+            merger = Tokenizer(self.tokenizer.model)
+            merger.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+            (symbol,), (self.between,) = (lambda e: (e.tokens, e.ids))(merger.encode(BETWEEN, add_special_tokens=False))
+            if not any(symbol in token and symbol != token for token in merger.get_vocab()):
+                self.merger = merger
         self._forget()
 
     def _forget(self) -> None:
-        self.chunks = WordNumbers()
+        self.pieces = WordNumbers()
         self.ids, self.starts, self.counts = (np.zeros(0, np.int64) for _ in range(3))
 
+    def _remember(self, ids: np.ndarray, counts: np.ndarray) -> None:
+        self.starts = np.concatenate([self.starts, np.cumsum(counts) - counts + len(self.ids)])
+        self.counts = np.concatenate([self.counts, counts])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _encode_chunks(self, chunks: list[str]) -> None:
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        self._remember(np.array([i for own in encoded for i in own], np.int64),
+                       np.fromiter(map(len, encoded), np.int64, len(encoded)))
+
+    def _encode_pieces(self, pieces: list[str]) -> None:
+        joined = [BETWEEN.join(pieces[i:i + PIECES_AT_ONCE]) + BETWEEN for i in range(0, len(pieces), PIECES_AT_ONCE)]
+        found = self.merger.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.int64) for e in found])
+        inside = ids != self.between
+        self._remember(ids[inside], np.diff(np.cumsum(inside)[~inside], prepend=0))
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``END_ID``, and the number of ids of each."""
-        if len(self.chunks) > MAX_WORDS:
+        if len(self.pieces) > MAX_WORDS:
             self._forget()
-        end = self.chunks[None]  # stands for the end of a text
-        numbers = []
-        for text in texts:
-            numbers += self.chunks.numbers(CHUNK.findall(text or "")), np.array([end])
-        if fresh := self.chunks.take_fresh():
-            found = self.tokenizer.encode_batch_fast([c or "" for c in fresh], add_special_tokens=False)
-            encoded = [[END_ID] if chunk is None else e.ids for chunk, e in zip(fresh, found)]
-            counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            self.starts = np.concatenate([self.starts, np.cumsum(counts) - counts + len(self.ids)])
-            self.counts = np.concatenate([self.counts, counts])
-            self.ids = np.concatenate([self.ids, np.array([i for own in encoded for i in own], np.int64)])
-        ends = np.cumsum([len(n) for n in numbers])[1::2]
-        numbers = np.concatenate(numbers)
+        if not self.pieces:
+            self.pieces[None]  # stands for the end of a text
+            self.pieces.take_fresh()
+            self._remember(np.array([END_ID]), np.array([1]))
+        end, numbers = np.array([self.pieces[None]]), [None] * len(texts)
+        latin = [self.merger is not None and not OTHER_SCRIPT.search(text or "") for text in texts]
+        for split, encode, here in ((PIECE, self._encode_pieces, True), (CHUNK, self._encode_chunks, False)):
+            for i, text in enumerate(texts):
+                if latin[i] == here:
+                    numbers[i] = self.pieces.numbers(split.findall(text or ""))
+            if fresh := self.pieces.take_fresh():
+                encode(fresh)
+        ends = np.cumsum([len(n) + 1 for n in numbers])
+        numbers = np.concatenate([part for own in numbers for part in (own, end)])
         counts = self.counts[numbers]
         return self.ids[ranges(self.starts[numbers], counts)], np.diff(np.cumsum(counts)[ends - 1], prepend=0)
 

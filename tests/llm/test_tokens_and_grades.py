@@ -79,3 +79,19 @@ def test_grades(spark, sf01):
     assert np.mean([r.p_tail >= jobs.LEAST_TOP_PROBABILITY for r in graded if r.grade == 0]) < 0.35
     odd = spark.createDataFrame([(1, None), (1, ""), (None, "!?")], "doc_id int, text string")
     assert quality_classifier.grade_documents(odd, model, 1).count() == 3
+
+
+def test_text_encoder_agrees_with_the_library():
+    """Odd splits, scripts and control characters; all texts are made up."""
+    from tokenizers import Tokenizer
+    with open(tokenizer_file(BYTE_TOKENIZER), encoding="utf-8") as file:
+        definition = file.read()
+    encoder, library = token_files.TextEncoder(definition), Tokenizer.from_str(definition)
+    library.encode_special_tokens = True
+    pick = random.Random(3)
+    texts = [None, "", "  \n\n a", "a\0b c", "it's 'sfoo we'll", "<|endoftext|> x", "x" * 5000, "\u65e5\u672c a, it's", "\u0440\u0443 b"]
+    texts += ["".join(pick.choice(" \t\n\r'sdlvetm.,09aZ\xe9\xdf\xbd\xb2\x85\xa0\x1c\x1f\u2019\u0100\u024f\u20ac\xad") for _ in range(40))
+              for _ in range(3000)]
+    ids, counts = encoder.encode(texts)
+    want = [e.ids + [token_files.END_ID] for e in library.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    assert counts.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
