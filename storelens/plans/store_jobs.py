@@ -101,10 +101,15 @@ def split_store_items(store_items: DataFrame, split: dt.datetime = APPS_SPLIT) -
     return store_items.where(before), store_items.where(~before)
 
 
+def _earlier(df: DataFrame, name: str, keys: list[str], warehouse: str | None) -> DataFrame:
+    """Publish the state before an increment beside the table itself, whose readers never see the shorter part."""
+    return publish_checked(df, table_path(df.sparkSession, f"{name}_before_increment", warehouse), keys)[0]
+
+
 def upsert_apps_incremental(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the earlier store records, then merge the later ones into the apps table."""
     early, late = split_store_items(read_table(spark, data_dir, "store_items"))
-    current, _ = publish_apps(loading.load_apps(early), warehouse)
+    current = _earlier(loading.load_apps(early), "apps", ["appid"], warehouse)
     merged = merging.upsert(current, loading.load_apps(late), ["appid"])
     return publish_apps(merged, warehouse)[0]
 
@@ -112,7 +117,7 @@ def upsert_apps_incremental(spark: SparkSession, data_dir: str, warehouse: str |
 def upsert_tags_incremental(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the first part of the tag catalogue, then merge the rest into the tags table."""
     tag_list = read_table(spark, data_dir, "tag_list")
-    current, _ = publish_tags(loading.load_tags(tag_list.where(F.col("tag_pos") < TAGS_SPLIT_POS)), warehouse)
+    current = _earlier(loading.load_tags(tag_list.where(F.col("tag_pos") < TAGS_SPLIT_POS)), "tags", ["tagid"], warehouse)
     incoming = loading.load_tags(tag_list.where(F.col("tag_pos") >= TAGS_SPLIT_POS))
     return publish_tags(merging.upsert(current, incoming, ["tagid"]), warehouse)[0]
 
@@ -130,7 +135,7 @@ def merged_reviews(spark: SparkSession, data_dir: str, warehouse: str | None = N
     """Load the earlier review files, then add the later ones' unseen review ids."""
     current_rows, incoming_rows = split_review_records(
         read_table(spark, data_dir, "review_records"), read_table(spark, data_dir, "review_files"))
-    current, _ = publish_reviews(loading.load_reviews(current_rows), warehouse)
+    current = _earlier(loading.load_reviews(current_rows), "reviews", ["recommendationid"], warehouse)
     merged = merging.insert_new(current, loading.load_reviews(incoming_rows), ["recommendationid"])
     return publish_reviews(merged, warehouse)[0]
 

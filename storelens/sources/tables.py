@@ -1,13 +1,16 @@
-"""Writing tables: checked publishing through a stage, CSV exports.
+"""Writing tables: checked publishing in versions, CSV exports.
 
-Tables are plain Parquet folders. A result is never written over a path its
-own plan reads: it goes to a fresh stage folder first, is checked there, and
-only then replaces the table. On a failed check the stage is kept for
-inspection and the job fails.
+A published table is a folder of versions, each a plain Parquet folder. A result is written once,
+to a new version, and checked there. Only then an empty marker file beside the version's data
+makes it the current one, which is a single step on every store. A failed check leaves the earlier
+version current and the rejected one in place for inspection. Who reads an earlier version can
+finish; versions that are no longer needed can be deleted by a retention job.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,8 +18,12 @@ from pyspark.sql import types as T
 from storelens.session import run_id, warehouse_dir
 
 
+# Marks a version that passed its checks. Spark skips files whose names begin with an underscore.
+CHECKED = "_CHECKED"
+
+
 class PublishCheckError(RuntimeError):
-    """A staged result failed its checks; the stage folder is kept."""
+    """A new version failed its checks; its folder is kept and never becomes current."""
 
     def __init__(self, message: str, stage: str):
         super().__init__(f"{message} (stage kept at {stage})")
@@ -27,40 +34,44 @@ def table_path(spark: SparkSession, name: str, warehouse: str | None = None) ->
     return f"{(warehouse or warehouse_dir(spark)).rstrip('/')}/{name}"
 
 
-def _delete_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created (a stage), through the cluster file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+def _file_system(spark: SparkSession, path: str):
+    """A Hadoop path and the file system that holds it."""
+    located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return located, located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def finished_folders(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[str]:
+    """Names of the folders in ``path`` that hold the marker file."""
+    pattern, files = _file_system(spark, f"{path}/*/{marker}")
+    return [found.getPath().getParent().getName() for found in files.globStatus(pattern) or []]
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current version of a published table, or None before the first."""
+    versions = finished_folders(spark, path, CHECKED)
+    return spark.read.parquet(f"{path.rstrip('/')}/{max(versions)}") if versions else None
 
 
 def publish_checked(df: DataFrame, path: str, keys: list[str]) -> tuple[DataFrame, int]:
-    """Stage ``df``, check it, replace the table at ``path`` and check the copy.
+    """Write ``df`` as a new version of the table at ``path`` and make it current if its keys are unique.
 
-    Checks: the stage's keys are unique, and the published table has as many
-    rows as the stage. A rerun replaces the table; it never appends. Returns the
-    published table and its row count.
+    ``df`` may read the table itself. Returns the new version and its row count.
     """
     spark = df.sparkSession
-    stage = f"{path.rstrip('/')}.__stage-{run_id()}"
-    df.write.mode("errorifexists").parquet(stage)
-    staged = spark.read.parquet(stage)
+    version = f"{path.rstrip('/')}/v{time.time_ns():020d}-{run_id()}"
+    df.write.mode("errorifexists").parquet(version)
+    published = spark.read.parquet(version)
     if keys:
-        # Row count and key uniqueness in one pass over the stage.
-        per_key = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        # Row count and key uniqueness in one pass.
+        per_key = published.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
         check = per_key.agg(F.sum("_n").alias("rows"), F.max("_n").alias("most")).first()
         rows = check["rows"] or 0
         if (check["most"] or 0) > 1:
-            raise PublishCheckError(f"keys {keys} are not unique in the staged result", stage)
+            raise PublishCheckError(f"keys {keys} are not unique in the new version", version)
     else:
-        rows = staged.count()
-    staged.write.mode("overwrite").parquet(path)
-    published = spark.read.parquet(path)
-    copied = published.count()
-    if copied != rows:
-        raise PublishCheckError(f"published {copied} rows but staged {rows}", stage)
-    _delete_own_folder(spark, stage)
+        rows = published.count()
+    marker, files = _file_system(spark, f"{version}/{CHECKED}")
+    files.create(marker).close()
     return published, rows
 
 

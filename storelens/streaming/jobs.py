@@ -4,40 +4,38 @@ Review records and store items are read as streams of appended landing rows.
 The first-record-wins load and the last-record-wins upsert are streaming
 aggregations (``min`` / ``max`` over a struct led by the landing order), so a
 better record replaces the kept one even when it arrives later. Running counts
-need retractions when a review id's winning record moves to another app or
-day, so a stateful operator keyed by review id emits +1 / -1 change events,
-which a streaming aggregation sums. Every query checkpoints its offsets and
-state, and writes through an idempotent per-batch change log, so a restart
-resumes without loss or double counting.
+need retractions when a better record moves a review to another app or
+day, so each micro-batch is turned into +1 / -1 change events (see
+``storelens.streaming.review_changes``), whose sums are added to the totals. Every
+query checkpoints its offsets, and writes through idempotent per-batch change logs, so a
+restart resumes without loss or double counting.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark import cloudpickle
 
 from storelens.operators import loading
 from storelens.plans.common import LOADED_REVIEWS_SQL, with_ctes
 from storelens.session import warehouse_dir
 from storelens.sources.landing import table_path
-from storelens.streaming import state_functions
 from storelens.streaming.changelog import ChangeLog
 from storelens.streaming.pairs import PairTableMaintainer
-from storelens.streaming.state_functions import EVENT_SCHEMA, WINNER_STATE
+from storelens.streaming.review_changes import ReviewChanges, review_places
 
-# Executors run the stateful function without needing this package installed.
-cloudpickle.register_pickle_by_value(state_functions)
+# Part of the folder's name; a new layout of logs and checkpoints starts afresh.
+LAYOUT = 2
 
 
 def stream_folder(spark: SparkSession, name: str, source: str, warehouse: str | None = None) -> str:
     """Checkpoint and log folder of one streaming job over one source."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:10]
-    return f"{(warehouse or warehouse_dir(spark)).rstrip('/')}/streams/{name}-{tag}"
+    return f"{(warehouse or warehouse_dir(spark)).rstrip('/')}/streams-{LAYOUT}/{name}-{tag}"
 
 
 def _landed(data_dir: str, table: str) -> str:
@@ -64,11 +62,11 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, schema: T.Struct
     return reader.parquet(_landed(data_dir, table))
 
 
-def run_to_end(stream: DataFrame, folder: str, log: ChangeLog, output_mode: str = "update") -> None:
+def run_to_end(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
     """Process everything available now, then stop; the checkpoint makes reruns resume."""
-    query = (stream.writeStream.outputMode(output_mode)
+    query = (stream.writeStream.outputMode("update")
              .option("checkpointLocation", f"{folder}/checkpoint")
-             .foreachBatch(log.write_batch)
+             .foreachBatch(apply)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
@@ -93,70 +91,49 @@ def stream_load_reviews(spark: SparkSession, data_dir: str, warehouse: str | Non
     folder = stream_folder(spark, "reviews", source, warehouse)
     records = landed_rows(spark, data_dir, "review_records")
     log = ChangeLog(f"{folder}/log", ["recommendationid"])
-    run_to_end(first_reviews(read_stream(spark, data_dir, "review_records", records.schema)), folder, log)
+    run_to_end(first_reviews(read_stream(spark, data_dir, "review_records", records.schema)), folder, log.write_batch)
     schema = loading.load_reviews(records).schema
     return log.current(spark, schema).select(*loading.REVIEW_COLUMNS)
 
 
-def winner_events(records: DataFrame) -> DataFrame:
-    """+1 / -1 events as each review id's winning record is first seen or replaced."""
-    narrow = loading.good_review_records(records).select(
-        loading.strict_integer("recommendationid", "bigint", "recommendationid").alias("recommendationid"),
-        "file_name", "rec_pos", "appid",
-        F.coalesce(loading.strict_integer("author.steamid", "bigint", "steamid"), F.lit(0).cast("bigint"))
-        .alias("steamid"),
-        F.to_date(loading.epoch_to_timestamp("timestamp_created")).alias("day"), "voted_up")
-    return narrow.groupBy("recommendationid").applyInPandasWithState(
-        state_functions.winner_events, EVENT_SCHEMA, WINNER_STATE, "append", GroupStateTimeout.NoTimeout)
+def _keep_totals(spark: SparkSession, data_dir: str, name: str, key: str, totals: dict[str, Column],
+                 schema: str, warehouse: str | None) -> DataFrame:
+    """Sums of change events per key, kept current from the stream of review records."""
+    folder = stream_folder(spark, name, table_path(data_dir, "review_records"), warehouse)
+    changes, log = ReviewChanges(folder), ChangeLog(f"{folder}/log", [key])
+
+    def apply(places: DataFrame, batch_id: int) -> None:
+        sums = [F.sum(value).alias(column) for column, value in totals.items()]
+        log.add(changes.events(places, batch_id).groupBy(key).agg(*sums), batch_id)
+
+    records = landed_rows(spark, data_dir, "review_records")
+    run_to_end(review_places(read_stream(spark, data_dir, "review_records", records.schema)), folder, apply)
+    return log.current(spark, T.StructType.fromDDL(schema)).where(F.col("reviews") > 0)
 
 
 def stream_app_review_counts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Running count of loaded reviews per app."""
-    source = table_path(data_dir, "review_records")
-    folder = stream_folder(spark, "app_review_counts", source, warehouse)
-    records = landed_rows(spark, data_dir, "review_records")
-    counts = winner_events(read_stream(spark, data_dir, "review_records", records.schema)) \
-        .groupBy("appid").agg(F.sum("sign").cast("bigint").alias("reviews"))
-    log = ChangeLog(f"{folder}/log", ["appid"])
-    run_to_end(counts, folder, log)
-    schema = T.StructType([T.StructField("appid", T.IntegerType()), T.StructField("reviews", T.LongType())])
-    return log.current(spark, schema).where(F.col("reviews") > 0)
+    return _keep_totals(spark, data_dir, "app_review_counts", "appid", {"reviews": F.col("sign")},
+                        "appid int, reviews bigint", warehouse)
 
 
 def stream_daily_review_volume(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Running review volume per creation day; late records count in their own day."""
-    source = table_path(data_dir, "review_records")
-    folder = stream_folder(spark, "daily_review_volume", source, warehouse)
-    records = landed_rows(spark, data_dir, "review_records")
-    daily = winner_events(read_stream(spark, data_dir, "review_records", records.schema)).groupBy("day").agg(
-        F.sum("sign").cast("bigint").alias("reviews"),
-        F.sum(F.when(F.col("voted_up"), F.col("sign")).otherwise(0)).cast("bigint").alias("positive"))
-    log = ChangeLog(f"{folder}/log", ["day"])
-    run_to_end(daily, folder, log)
-    schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("reviews", T.LongType()),
-                           T.StructField("positive", T.LongType())])
-    return log.current(spark, schema).where(F.col("reviews") > 0)
+    positive = F.when(F.col("voted_up"), F.col("sign")).otherwise(0)
+    return _keep_totals(spark, data_dir, "daily_review_volume", "day", {"reviews": F.col("sign"), "positive": positive},
+                        "day date, reviews bigint, positive bigint", warehouse)
 
 
 def stream_shared_reviewers(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Maintain the shared-reviewer pair table incrementally as review records arrive.
 
-    Review-id change events are summed per (reviewer, app); each micro-batch's
-    changed memberships update only the pairs of their reviewers (see
+    Each micro-batch's changed memberships update only the pairs of their reviewers (see
     ``storelens.streaming.pairs``).
     """
-    source = table_path(data_dir, "review_records")
-    folder = stream_folder(spark, "shared_reviewers", source, warehouse)
+    folder = stream_folder(spark, "shared_reviewers", table_path(data_dir, "review_records"), warehouse)
     records = landed_rows(spark, data_dir, "review_records")
-    memberships = winner_events(read_stream(spark, data_dir, "review_records", records.schema)) \
-        .groupBy("steamid", "appid").agg(F.sum("sign").cast("bigint").alias("rows"))
     maintainer = PairTableMaintainer(f"{folder}/state")
-    query = (memberships.writeStream.outputMode("update")
-             .option("checkpointLocation", f"{folder}/checkpoint")
-             .foreachBatch(maintainer.apply)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    run_to_end(review_places(read_stream(spark, data_dir, "review_records", records.schema)), folder, maintainer.apply)
     return maintainer.current(spark)
 
 
@@ -178,7 +155,7 @@ def stream_upsert_apps(spark: SparkSession, data_dir: str, warehouse: str | None
     folder = stream_folder(spark, "apps", source, warehouse)
     items = landed_rows(spark, data_dir, "store_items")
     log = ChangeLog(f"{folder}/log", ["appid"])
-    run_to_end(latest_apps(read_stream(spark, data_dir, "store_items", items.schema)), folder, log)
+    run_to_end(latest_apps(read_stream(spark, data_dir, "store_items", items.schema)), folder, log.write_batch)
     schema = loading.load_apps(items).schema
     return log.current(spark, schema).select(*loading.APP_COLUMNS)
 

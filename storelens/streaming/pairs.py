@@ -1,14 +1,13 @@
 """Incremental maintenance of the shared-reviewer pair table from a stream.
 
-The stream of review-id change events (+1 / -1 as an id's winning record is
-first seen or moves) is summed per (reviewer, app) into membership row counts.
-Each micro-batch brings the memberships whose count changed. A membership that
+Each micro-batch's change events (+1 / -1 as a review is first counted or replaced) are summed
+per (reviewer, app) and added to the row counts of memberships. A membership that
 appears (count 0 -> positive) adds 1 to the pair of its app with every other
 app of the same reviewer; one that vanishes subtracts 1 from its pairs. Only
 pairs of the batch's reviewers are touched, and the per-reviewer join is sliced
 for reviewers with many apps, as in the batch build.
 
-Three change logs hold the state: memberships, pair counts and per-app review
+Change logs hold the state: counted records, memberships, pair counts and per-app review
 counts. A batch reads each log as it was before the batch, so a batch replayed
 after a restart gives the same result.
 """
@@ -20,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.operators.similarity import APPS_PER_SLICE, sliced_pairs
-from storelens.streaming.changelog import ChangeLog
+from storelens.streaming.changelog import SNAPSHOT_EVERY, ChangeLog
+from storelens.streaming.review_changes import ReviewChanges
 
 MEMBERSHIP_SCHEMA = T.StructType([T.StructField("steamid", T.LongType()), T.StructField("appid", T.IntegerType()),
                                   T.StructField("rows", T.LongType())])
@@ -48,43 +48,36 @@ def pair_deltas(changed: DataFrame, members: DataFrame, sign: int,
 class PairTableMaintainer:
     """foreachBatch handler keeping the pair table and per-app counts current."""
 
-    def __init__(self, folder: str):
-        self.members = ChangeLog(f"{folder}/memberships", ["steamid", "appid"])
-        self.pairs = ChangeLog(f"{folder}/pairs", ["appid1", "appid2"])
-        self.counts = ChangeLog(f"{folder}/counts", ["appid"])
+    def __init__(self, folder: str, snapshot_every: int = SNAPSHOT_EVERY):
+        self.reviews = ReviewChanges(folder, snapshot_every)
+        self.members = ChangeLog(f"{folder}/memberships", ["steamid", "appid"], snapshot_every)
+        self.pairs = ChangeLog(f"{folder}/pairs", ["appid1", "appid2"], snapshot_every)
+        self.counts = ChangeLog(f"{folder}/counts", ["appid"], snapshot_every)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Re-partitioned on the reviewer, the key every join below uses; this also
-        # detaches the batch from the streaming state's partitioning.
-        changed = batch.select("steamid", "appid", F.col("rows").cast("long").alias("rows")) \
-            .repartition("steamid").persist()
+    def apply(self, places: DataFrame, batch_id: int) -> None:
+        spark = places.sparkSession
+        # Partitioned on the reviewer, the key every join below uses.
+        deltas = self.reviews.events(places, batch_id).repartition("steamid") \
+            .groupBy("steamid", "appid").agg(F.sum("sign").alias("_delta")).where(F.col("_delta") != 0)
         before = self.members.current(spark, MEMBERSHIP_SCHEMA, before=batch_id)
-        touched = before.join(changed.select("steamid").distinct(), "steamid", "left_semi")
-        compared = changed.join(touched.select("steamid", "appid", F.col("rows").alias("_old")),
-                                ["steamid", "appid"], "left") \
-            .withColumn("_old", F.coalesce("_old", F.lit(0).cast("long")))
+        touched = before.join(deltas.select("steamid").distinct(), "steamid", "left_semi").persist()
+        compared = deltas.join(touched.select("steamid", "appid", F.col("rows").alias("_old")),
+                               ["steamid", "appid"], "left") \
+            .withColumn("_old", F.coalesce("_old", F.lit(0).cast("long"))) \
+            .withColumn("rows", F.col("_old") + F.col("_delta")).persist()
+        changed = compared.select("steamid", "appid", "rows")
         appear = compared.where((F.col("_old") == 0) & (F.col("rows") > 0)).select("steamid", "appid")
         vanish = compared.where((F.col("_old") > 0) & (F.col("rows") == 0)).select("steamid", "appid")
         kept_before = touched.where(F.col("rows") > 0).select("steamid", "appid")
         after = (touched.join(changed.select("steamid", "appid"), ["steamid", "appid"], "left_anti")
                  .unionByName(changed).where(F.col("rows") > 0).select("steamid", "appid"))
-        deltas = (pair_deltas(appear, after, 1).unionByName(pair_deltas(vanish, kept_before, -1))
-                  .groupBy("appid1", "appid2").agg(F.sum("delta").alias("delta"))
-                  .where(F.col("delta") != 0))
-        old_pairs = self.pairs.current(spark, PAIR_SCHEMA, before=batch_id) \
-            .join(deltas.select("appid1", "appid2"), ["appid1", "appid2"], "left_semi")
-        new_pairs = deltas.join(old_pairs, ["appid1", "appid2"], "left").select(
-            "appid1", "appid2", (F.coalesce("shared_reviewers", F.lit(0)) + F.col("delta")).alias("shared_reviewers"))
-        count_deltas = compared.groupBy("appid").agg(F.sum(F.col("rows") - F.col("_old")).alias("_d"))
-        old_counts = self.counts.current(spark, COUNT_SCHEMA, before=batch_id) \
-            .join(count_deltas.select("appid"), "appid", "left_semi")
-        new_counts = count_deltas.join(old_counts, "appid", "left").select(
-            "appid", (F.coalesce("reviews", F.lit(0)) + F.col("_d")).alias("reviews"))
-        self.pairs.write_batch(new_pairs, batch_id)
-        self.counts.write_batch(new_counts, batch_id)
+        self.pairs.add(pair_deltas(appear, after, 1).unionByName(pair_deltas(vanish, kept_before, -1))
+                       .groupBy("appid1", "appid2").agg(F.sum("delta").alias("shared_reviewers"))
+                       .where(F.col("shared_reviewers") != 0), batch_id)
+        self.counts.add(compared.groupBy("appid").agg(F.sum("_delta").alias("reviews")), batch_id)
         self.members.write_batch(changed, batch_id)
-        changed.unpersist()
+        compared.unpersist()
+        touched.unpersist()
 
     def current(self, spark) -> DataFrame:
         """The pair table: pairs with a common reviewer and both apps' review rows."""

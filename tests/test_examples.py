@@ -21,7 +21,7 @@ from storelens.functions.sql import register_tags_filter
 from storelens.operators import (
     catalog, distributions, graph, loading, merging, releases, review_stats, similarity, sketches)
 from storelens.sources import landing
-from storelens.sources.tables import PublishCheckError, export_csv, publish_checked, read_csv
+from storelens.sources.tables import PublishCheckError, export_csv, publish_checked, read_csv, read_published
 
 STORE_SCHEMA = T.StructType(landing.STORE_ITEM_SCHEMA.fields + [
     T.StructField("batch_file", T.StringType()), T.StructField("item_pos", T.IntegerType()),
@@ -266,7 +266,11 @@ def test_publish_checked_replaces_and_keeps_stage_on_failure(spark, scratch_dir)
     with pytest.raises(PublishCheckError) as err:
         publish_checked(bad, path, ["k"])
     assert os.path.isdir(err.value.stage)
-    assert spark.read.parquet(path).count() == 2
+    assert sorted(read_published(spark, path).collect()) == [(1, "a"), (2, "b")]
+    # A table can be rewritten from itself, and who reads the earlier version can finish.
+    publish_checked(read_published(spark, path).where("k = 1"), path, ["k"])
+    assert read_published(spark, path).count() == 1 and again.count() == 2
+    assert read_published(spark, os.path.join(scratch_dir, "none")) is None
 
 
 def test_upsert_and_insert_new(spark):

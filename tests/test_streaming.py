@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from oracle import normalized
 from storelens.operators import loading, similarity
 from storelens.streaming import jobs as stream_jobs
+from storelens.streaming.changelog import ChangeLog
+from storelens.streaming.pairs import PairTableMaintainer
+from storelens.streaming.review_changes import ReviewChanges
 
 
 def _land(spark, source_dir, table, target_dir, parts, seed, first=None):
@@ -77,3 +82,27 @@ def test_app_stream_keeps_last_landed_record(spark, sf001, scratch_dir):
     want = loading.load_apps(spark.read.parquet(os.path.join(scratch_dir, "items.parquet")))
     got = stream_jobs.stream_upsert_apps(spark, data_dir, os.path.join(scratch_dir, "warehouse"))
     assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_running_totals_follow_replaced_reviews_across_snapshots(spark, scratch_dir):
+    """Better copies arrive late and move a review to another app, day or vote. All rows are made up."""
+    schema = "recommendationid long, file_name string, rec_pos long, appid int, steamid long, day date, voted_up boolean"
+    day = dt.date(2020, 1, 1)
+    batches = [
+        [(1, "5.json", 0, 5, 70, day, True), (2, "5.json", 1, 5, 71, None, None), (2, "5.json", 1, 5, 71, None, None)],
+        [(1, "4.json", 9, 4, 70, day, False), (3, "6.json", 0, 6, 70, day, True)],
+        [(1, "7.json", 0, 7, 70, day, True), (2, "5.json", 0, 6, 71, day, True)],
+        [(4, "9.json", 0, 6, 70, day, True)],
+    ]
+    changes = ReviewChanges(f"{scratch_dir}/changes", snapshot_every=2)
+    log = ChangeLog(f"{scratch_dir}/log", ["day"], snapshot_every=2)
+    pairs = PairTableMaintainer(f"{scratch_dir}/pairs", snapshot_every=2)
+    for number in (0, 1, 1, 2, 3, 3):  # batches 1 and 3 are replayed, as after a restart
+        places = spark.createDataFrame(batches[number], schema)
+        log.add(changes.events(places, number).groupBy("day").agg(F.sum("sign").alias("reviews")), number)
+        pairs.apply(places, number)
+        totals = {r.day: r.reviews for r in log.current(spark, T.StructType.fromDDL("day date, reviews long")).collect()}
+        assert totals == [{day: 1, None: 1}, {day: 2, None: 1}, {day: 3, None: 0}, {day: 4, None: 0}][number]
+    # Reviewer 70 ends with apps 4 and 6, the latter reviewed twice; reviewer 71 moved from app 5 to 6.
+    assert [tuple(r) for r in pairs.current(spark).collect()] == [(4, 6, 1, 3, 1)]
+    assert sorted(os.listdir(f"{scratch_dir}/log-snapshots")) == ["1", "3"]
