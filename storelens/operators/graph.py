@@ -123,3 +123,24 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
         raise NotConvergedError(f"ranks still change by more than {tolerance} after {max_rounds} rounds")
     isolated = vertex_ids.join(ranks, "appid", "left_anti").select("appid", F.lit(base).alias("rank"))
     return ranks.unionByName(isolated)
+
+
+def pagerank_error(ranks: DataFrame, edges: DataFrame, damping: float = 0.85) -> float:
+    """An upper bound on the relative error of every rank.
+
+    Divided by the edge weight of its vertex, a rank is a damped average over the neighbours. In that
+    scale one more step shrinks the largest error by ``damping``, so the largest error is at most
+    the largest change of that step divided by (1 - damping).
+    """
+    links = undirected(edges)
+    weights = links.groupBy("src").agg(F.sum("weight").alias("_w"))
+    own = weights.withColumnRenamed("src", "appid").join(ranks, "appid")
+    n, linked = ranks.count(), own.count()
+    if not linked:
+        return 0.0
+    base = (1.0 - damping) / (n - damping * (n - linked))
+    flow = links.join(own.select(F.col("appid").alias("src"), (F.col("rank") / F.col("_w")).alias("_r")), "src") \
+        .groupBy(F.col("dst").alias("appid")).agg(F.sum(F.col("weight") * F.col("_r")).alias("_in"))
+    change = F.abs(F.lit(base) + damping * F.col("_in") - F.col("rank")) / F.col("_w")
+    largest, least = own.join(flow, "appid").agg(F.max(change), F.min(F.col("rank") / F.col("_w"))).first()
+    return largest / (1.0 - damping) / least

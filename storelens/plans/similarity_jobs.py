@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators import loading
+from storelens.operators import loading, publishers
 from storelens.operators import similarity as sim
 from storelens.sources.landing import read_table
 from storelens.sources.tables import export_csv, read_csv, table_path
@@ -46,6 +46,11 @@ def pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.pair_similarity(shared_reviewers(spark, data_dir))
 
 
+def publisher_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared reviewers between publishers, for a publisher-level map."""
+    return publishers.publisher_pair_overlap(loaded_apps(spark, data_dir), loaded_reviews(spark, data_dir))
+
+
 def shared_reviewers_no_anonymous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair table built without loaded reviews that carry no author id.
 
@@ -155,3 +160,17 @@ SELECT appid, count(*) AS degree, sum(weight) AS weighted_degree FROM (
   SELECT appid2, jaccard FROM similarity
   WHERE jaccard > 0.1 AND appid1 < 500000 AND appid2 < 500000) e
 GROUP BY appid""")
+
+PUBLISHER_PAIR_OVERLAP_SQL = with_ctes(LOADED_APPS_SQL, LOADED_REVIEWS_SQL, """
+memberships AS (SELECT DISTINCT steamid, appid FROM loaded_reviews),
+published AS (SELECT DISTINCT appid, publisher FROM (SELECT appid, unnest(publishers) AS publisher FROM loaded_apps) u
+              WHERE publisher IS NOT NULL),
+links AS (
+  SELECT DISTINCT p.publisher AS publisher1, q.publisher AS publisher2, a.steamid,
+         least(a.appid, b.appid) AS appid1, greatest(a.appid, b.appid) AS appid2
+  FROM memberships a JOIN memberships b ON a.steamid = b.steamid AND a.appid <> b.appid
+  JOIN published p ON p.appid = a.appid JOIN published q ON q.appid = b.appid AND p.publisher < q.publisher
+)""", body="""
+SELECT publisher1, publisher2, count(DISTINCT (appid1, appid2)) AS app_pairs, count(*) AS pair_reviewers,
+       count(DISTINCT steamid) AS shared_reviewers
+FROM links GROUP BY 1, 2""")

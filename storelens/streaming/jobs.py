@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storelens.operators import loading
+from storelens.operators import loading, similarity
 from storelens.plans.common import LOADED_REVIEWS_SQL, with_ctes
 from storelens.session import warehouse_dir
 from storelens.sources.landing import table_path
@@ -137,6 +137,14 @@ def stream_shared_reviewers(spark: SparkSession, data_dir: str, warehouse: str |
     return maintainer.current(spark)
 
 
+def stream_pair_similarity(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Keep the scored pair table current: the streamed pairs with Jaccard, Dice, overlap and cosine.
+
+    Scores are worked out on reading, since one new review changes those of all pairs of its app.
+    """
+    return similarity.pair_similarity(stream_shared_reviewers(spark, data_dir, warehouse))
+
+
 # ---------------------------------------------------------------------------
 # apps
 # ---------------------------------------------------------------------------

@@ -7,7 +7,8 @@ import os
 
 import pytest
 
-from storelens.operators import audit, graph, loading, releases, review_stats
+from storelens.operators import audit, graph, loading, publishers, releases, review_stats
+from storelens.plans import approx_jobs
 from storelens.session import warehouse_dir
 from storelens.sources import landing
 from storelens.sources.tables import export_csv, read_csv
@@ -102,3 +103,27 @@ def test_fetch_plan(spark):
     got = {r.appid: tuple(r)[1:] for r in audit.fetch_plan(apps, files, records).collect()}
     assert got == {1: (10, 2, False, None), 2: (None, 0, True, "abc="), 3: (4, 0, True, None), None: (14, 2, True, None)}
     assert [tuple(r) for r in audit.fetch_plan(apps.where("false"), files, records).collect()] == [(None, 0, 0, False, None)]
+
+
+def test_publisher_pair_overlap(spark):
+    apps = spark.createDataFrame([(1, ["A", "B"]), (2, ["B", None]), (3, ["A", "A"]), (4, []), (5, None)], "appid int, publishers array<string>")
+    seen = [(70, 1), (71, 1), (71, 2), (72, 1), (72, 2), (72, 3), (72, 3), (73, 3), (73, 4), (73, 9)]
+    reviews = spark.createDataFrame([((s,), a) for s, a in seen], "author struct<steamid: long>, appid int")
+    # Reviewer 70 knows both publishers by one app only. Pairs 1-2 (two reviewers), 1-3 and 2-3 (one each) link them.
+    assert [tuple(r) for r in publishers.publisher_pair_overlap(apps, reviews).collect()] == [("A", "B", 3, 4, 2)]
+
+
+def test_pagerank_error_bound(spark, sf001, monkeypatch):
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 3.0), (3, 4, 0.5)], "source int, target int, weight double")
+    vertices = spark.createDataFrame([(i,) for i in range(1, 7)], "appid int")
+    ranks = graph.pagerank(vertices, edges, tolerance=1e-10)
+    assert graph.pagerank_error(ranks, edges) < 1e-8
+    off = ranks.selectExpr("appid", "if(appid = 3, rank * 1.01, rank) as rank")
+    assert graph.pagerank_error(off, edges) > 0.0099
+    got = approx_jobs.games_map_pagerank_tolerance(spark, sf001).collect()
+    assert abs(sum(r["rank"] for r in got) - 1) < 1e-6
+    assert len({r["rank"] for r in got if r.isolated}) <= 1
+    monkeypatch.setattr(approx_jobs, "games_map_graph", lambda *_: (vertices, edges))
+    monkeypatch.setattr(graph, "pagerank", lambda *_, **__: off)
+    with pytest.raises(graph.NotConvergedError):
+        approx_jobs.games_map_pagerank_tolerance(spark, sf001)

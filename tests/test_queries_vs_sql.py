@@ -6,7 +6,7 @@ import pytest
 
 from oracle import assert_same_rows
 from storelens.plans import (
-    audit_jobs, catalog_jobs, distribution_jobs, release_jobs, review_jobs, similarity_jobs, store_jobs)
+    audit_jobs, catalog_jobs, catalog_views, distribution_jobs, release_jobs, review_jobs, similarity_jobs, store_jobs)
 from storelens.streaming import jobs as stream_jobs
 
 CASES = [
@@ -43,6 +43,7 @@ CASES = [
     (store_jobs, "publish_shared_reviewers"), (store_jobs, "build_store_database"),
     (store_jobs, "refresh_shared_reviewers"),
     (stream_jobs, "stream_daily_review_volume"),
+    (similarity_jobs, "publisher_pair_overlap"), (catalog_views, "sql_catalogue_similar_games"),
 ]
 
 # Jobs whose result equals another job's statement.
@@ -51,6 +52,7 @@ SAME_AS = {
     "stream_app_review_counts": similarity_jobs.REVIEW_COUNTS_SQL,
     "stream_upsert_apps": store_jobs.LOAD_APPS_SQL,
     "stream_shared_reviewers": similarity_jobs.SHARED_REVIEWERS_SQL,
+    "stream_pair_similarity": similarity_jobs.PAIR_SIMILARITY_SQL,
 }
 
 
@@ -66,6 +68,7 @@ def test_streams_end_state(spark, sf001, name):
 
 @pytest.mark.parametrize("module,name", [
     (similarity_jobs, "pair_similarity"), (similarity_jobs, "top_similar_apps"),
+    (similarity_jobs, "publisher_pair_overlap"), (catalog_views, "sql_catalogue_similar_games"),
     (catalog_jobs, "apps_catalog_view"), (distribution_jobs, "revenue_deciles"),
     (review_jobs, "app_review_summary"), (audit_jobs, "review_load_rejects"),
     (audit_jobs, "duplicate_review_ids"), (store_jobs, "load_apps"), (store_jobs, "load_reviews"),
