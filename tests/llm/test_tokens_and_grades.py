@@ -84,7 +84,7 @@ def test_grades(spark, sf01):
 def test_text_encoder_agrees_with_the_library():
     """Odd splits, scripts and control characters; all texts are made up."""
     from tokenizers import Tokenizer
-    with open(tokenizer_file(BYTE_TOKENIZER), encoding="utf-8") as file:
+    with open(jobs.tokenizer_file(jobs.BYTE_TOKENIZER), encoding="utf-8") as file:
         definition = file.read()
     encoder, library = token_files.TextEncoder(definition), Tokenizer.from_str(definition)
     library.encode_special_tokens = True
