@@ -26,6 +26,12 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of the columns' values, to compare wide rows without moving them. NULLs count as equal."""
+    exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), exact), 256))
+
+
 def strict_integer(text: Column | str, type_name: str, what: str) -> Column:
     """Parse integer text (blanks around it allowed) into ``type_name``.
 

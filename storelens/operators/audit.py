@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import BLANKS
+from storelens.functions.columns import BLANKS, row_digest
 from pyspark.sql.window import Window
 
 from storelens.operators.loading import GOOD_REVIEW_FILE
@@ -137,24 +137,21 @@ def duplicate_review_ids(review_records: DataFrame) -> DataFrame:
     """Review ids held by more than one landed row, across all files.
 
     exact_copies counts rows beyond the distinct rows; differs tells whether two
-    rows disagree outside file name and position (NULL equal to NULL). Only the
-    rows of repeated ids reach the distinct counts.
+    rows disagree outside file name and position (NULL equal to NULL). Rows are
+    compared by digests, so review texts stay out of the shuffle.
     """
-    typed = review_records.withColumn("_id", F.trim("recommendationid", F.lit(BLANKS)).try_cast("bigint")) \
-        .where(F.col("_id").isNotNull())
-    repeated = typed.groupBy("_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_id")
-    rows = typed.join(repeated, "_id", "left_semi")
     content = [c for c in review_records.columns if c not in ("file_name", "rec_pos")]
-    every = review_records.columns
-    per_id = rows.groupBy("_id").agg(
-        F.count(F.lit(1)).alias("records"),
+    rows = review_records.select(
+        F.trim("recommendationid", F.lit(BLANKS)).try_cast("bigint").alias("_id"), "file_name", "rec_pos",
+        row_digest(content).alias("_content")).where(F.col("_id").isNotNull())
+    per_file = rows.groupBy("_id", "file_name", "rec_pos", "_content").agg(F.count(F.lit(1)).alias("_n"))
+    per_id = per_file.groupBy("_id").agg(
+        F.sum("_n").alias("records"), F.count(F.lit(1)).alias("_distinct_rows"),
         F.countDistinct("file_name").alias("files"),
-        F.countDistinct(F.struct(*every)).alias("_distinct_rows"),
-        F.countDistinct(F.struct(*content)).alias("_distinct_content"))
-    return per_id.select(
+        (F.min("_content") != F.max("_content")).alias("differs"))
+    return per_id.where(F.col("records") > 1).select(
         F.col("_id").alias("recommendationid"), "records", "files",
-        (F.col("records") - F.col("_distinct_rows")).alias("exact_copies"),
-        (F.col("_distinct_content") > 1).alias("differs"))
+        (F.col("records") - F.col("_distinct_rows")).alias("exact_copies"), "differs")
 
 
 def _comparable(c: Column, kind: str) -> Column:

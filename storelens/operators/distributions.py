@@ -156,14 +156,16 @@ def revenue_deciles(curve: DataFrame) -> DataFrame:
                            T.StructField("frac", T.DoubleType())])
     if n == 0:
         return spark.createDataFrame([], "percent int, position double, revenue double")
+    # Both ends of each position find their values in one read of the curve.
     wanted = spark.createDataFrame(decile_positions(n), schema)
-    value = curve.select(F.col("rank"), F.col("revenue_estimate").cast("double").alias("v"))
-    lo_v = value.select(F.col("rank").alias("lo"), F.col("v").alias("v_lo"))
-    hi_v = value.select((F.col("rank") - 1).alias("lo"), F.col("v").alias("v_hi"))
-    joined = wanted.join(lo_v, "lo").join(hi_v, "lo", "left")
+    ends = wanted.select("*", F.explode(F.array(F.col("lo"), F.col("lo") + 1)).alias("rank"))
+    value = F.col("revenue_estimate").cast("double")
+    found = curve.where(F.col("rank").isin([lo + i for _, _, lo, _ in decile_positions(n) for i in (0, 1)])).join(ends, "rank")
+    per = found.groupBy("percent", "position", "frac").agg(
+        F.max(F.when(F.col("rank") == F.col("lo"), value)).alias("v_lo"), F.max(F.when(F.col("rank") > F.col("lo"), value)).alias("v_hi"))
     revenue = F.when(F.col("frac") == 0, F.col("v_lo")).otherwise(
         F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo")))
-    return joined.select("percent", "position", revenue.alias("revenue"))
+    return per.select("percent", "position", revenue.alias("revenue"))
 
 
 def approx_revenue_deciles(paid: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -67,7 +67,7 @@ def sliced_pairs(left: DataFrame, right: DataFrame, apps_per_slice: int = APPS_P
     hot = (per.where(F.col("k") > apps_per_slice)
            .select("steamid", F.ceil(F.col("k") / F.lit(apps_per_slice)).cast("int").alias("_fan")))
     sliced_left = left.join(hot, "steamid", "left").select(
-        "steamid", "appid1",
+        *left.columns,
         F.pmod(F.xxhash64("appid1"), F.coalesce("_fan", F.lit(1))).cast("int").alias("_slice"))
     extra = [c for c in right.columns if c != "steamid"]
     sliced_right = right.join(hot, "steamid", "left").select(
@@ -105,7 +105,8 @@ def weighted_memberships(reviews: DataFrame) -> DataFrame:
             .groupBy("steamid", "appid").agg(F.count(F.lit(1)).alias("rows")))
 
 
-def shared_reviewers(reviews: DataFrame, apps_per_slice: int = APPS_PER_SLICE) -> DataFrame:
+def shared_reviewers(reviews: DataFrame, apps_per_slice: int = APPS_PER_SLICE,
+                     min_jaccard: float | None = None) -> DataFrame:
     """The ``app_shared_reviewers`` table from loaded reviews.
 
     shared_reviewers counts distinct reviewers of both apps; reviews1 and
@@ -113,11 +114,21 @@ def shared_reviewers(reviews: DataFrame, apps_per_slice: int = APPS_PER_SLICE) -
     no common reviewer are absent. The loaded reviews are aggregated once into
     weighted memberships; the pair build reads the memberships and the per-app
     counts sum their rows, so the reviews are deduplicated and shuffled once.
+
+    With ``min_jaccard``, pairs whose review counts alone keep their Jaccard below it are
+    left out before they are counted: it is at most the smaller count over the larger one.
+    Of the other pairs none is missing.
     """
     weighted = weighted_memberships(reviews)
-    pairs = shared_reviewer_counts(weighted.select("steamid", "appid"), apps_per_slice)
     counts = weighted.groupBy("appid").agg(F.sum("rows").alias("reviews"))
-    return attach_review_counts(pairs, counts)
+    if min_jaccard is None:
+        return attach_review_counts(shared_reviewer_counts(weighted.select("steamid", "appid"), apps_per_slice), counts)
+    sized = weighted.join(counts, "appid")
+    sides = [sized.select("steamid", F.col("appid").alias(f"appid{i}"), F.col("reviews").alias(f"reviews{i}")) for i in (1, 2)]
+    return (sliced_pairs(*sides, apps_per_slice)
+            .where((F.col("appid1") < F.col("appid2"))
+                   & (F.least("reviews1", "reviews2") / F.greatest("reviews1", "reviews2") >= min_jaccard))
+            .groupBy("appid1", "appid2", "reviews1", "reviews2").agg(F.count(F.lit(1)).alias("shared_reviewers")))
 
 
 def pair_similarity(pairs: DataFrame) -> DataFrame:

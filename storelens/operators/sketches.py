@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.operators.similarity import APPS_PER_SLICE, sliced_pairs
+
 # Theta sketch size (log2 of nominal entries): exact up to 16,384 distinct values,
 # relative standard error about 0.8% above that.
 THETA_LG_NOM_ENTRIES = 14
@@ -62,20 +64,34 @@ def heavy_reviewers(reviews: DataFrame, report_share: float = REPORT_SHARE,
     return counted.where(F.col("reviews_estimate") >= cut)
 
 
-def minhash_signatures(memberships: DataFrame, hashes: int = BANDS * ROWS_PER_BAND) -> DataFrame:
-    """Per app and hash index, the smallest seeded hash of its reviewers."""
-    seeded = memberships.select("appid", "steamid", F.explode(F.sequence(F.lit(0), F.lit(hashes - 1))).alias("i"))
-    return seeded.groupBy("appid", "i").agg(F.min(F.xxhash64("steamid", "i")).alias("h"))
+def band_buckets(memberships: DataFrame, bands: int = BANDS, rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
+    """Per app, one bucket for each band of its MinHash signature.
+
+    Every hash is an aggregate of its own, so a membership stays one row and only
+    signatures are shuffled.
+    """
+    hashes = [F.min(F.xxhash64("steamid", F.lit(i))).alias(f"h{i}") for i in range(bands * rows_per_band)]
+    buckets = [F.xxhash64(*[f"h{b * rows_per_band + i}" for i in range(rows_per_band)]) for b in range(bands)]
+    return memberships.groupBy("appid").agg(*hashes).select("appid", F.array(*buckets).alias("buckets"))
 
 
-def candidate_pairs(signatures: DataFrame, rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
-    """App pairs that agree on every hash of at least one band."""
-    bands = (signatures.groupBy("appid", F.floor(F.col("i") / rows_per_band).alias("band"))
-             .agg(F.xxhash64(F.sort_array(F.collect_list(F.struct("i", "h")))).alias("bucket")))
-    a = bands.select(F.col("appid").alias("appid1"), "band", "bucket")
-    b = bands.select(F.col("appid").alias("appid2"), "band", "bucket")
-    return (a.join(b, ["band", "bucket"]).where(F.col("appid1") < F.col("appid2"))
-            .select("appid1", "appid2").distinct())
+def candidate_pairs(signed: DataFrame, apps_per_slice: int = APPS_PER_SLICE) -> DataFrame:
+    """App pairs that share the bucket of at least one band.
+
+    Apps with equal signatures form a group, such as all those with one and the same reviewer.
+    Only one app of each group enters the buckets; pairs within a group are made once, split
+    over many tasks.
+    """
+    groups = signed.groupBy("buckets").agg(F.min("appid").alias("group"))
+    members = signed.join(groups, "buckets").select("group", "appid")
+    side = lambda i: groups.select(F.col("group").alias(f"group{i}"), F.posexplode("buckets").alias("band", "bucket"))
+    met = side(1).join(side(2), ["band", "bucket"]).where("group1 < group2").select("group1", "group2").distinct()
+    member = lambda i: members.select(F.col("group").alias(f"group{i}"), F.col("appid").alias(f"appid{i}"))
+    across = met.join(member(1), "group1").join(member(2), "group2")
+    within = sliced_pairs(*[members.select(F.col("group").alias("steamid"), F.col("appid").alias(f"appid{i}")) for i in (1, 2)],
+                          apps_per_slice).where("appid1 < appid2")
+    return across.select(F.least("appid1", "appid2").alias("appid1"), F.greatest("appid1", "appid2").alias("appid2")) \
+        .unionByName(within.select("appid1", "appid2"))
 
 
 def exact_jaccard(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -107,6 +123,6 @@ def minhash_similar_pairs(memberships: DataFrame, threshold: float = MINHASH_THR
     Candidates come from MinHash banding; each candidate's Jaccard is then
     computed exactly, so no reported pair is below the threshold.
     """
-    candidates = candidate_pairs(minhash_signatures(memberships))
+    candidates = candidate_pairs(band_buckets(memberships))
     scored = exact_jaccard(candidates, memberships)
     return scored.where(F.col("jaccard_estimate") >= threshold)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators import loading, publishers
+from storelens.operators import loading, publishers, recommendations
 from storelens.operators import similarity as sim
 from storelens.sources.landing import read_table
 from storelens.sources.tables import export_csv, read_csv, table_path
@@ -71,14 +71,16 @@ def games_map_nodes(spark: SparkSession, data_dir: str, warehouse: str | None =
 
 def games_map_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edge list of the games map: Jaccard strictly above 0.1, both ids below the cut."""
-    return sim.graph_edges(pair_similarity(spark, data_dir))
+    near = sim.shared_reviewers(loaded_reviews(spark, data_dir), min_jaccard=sim.MAP_JACCARD_THRESHOLD)
+    return sim.graph_edges(sim.pair_similarity(near))
 
 
 def export_games_map_edges(spark: SparkSession, data_dir: str, warehouse: str | None = None,
                            metric: str = "jaccard", threshold: float = sim.MAP_JACCARD_THRESHOLD) -> DataFrame:
     """Write an edge list as CSV with a header, ordered by source and target; return it read back."""
     path = table_path(spark, f"exports/games_map/edges_{metric}", warehouse)
-    export_csv(sim.graph_edges(pair_similarity(spark, data_dir), metric=metric, threshold=threshold), path)
+    pairs = sim.shared_reviewers(loaded_reviews(spark, data_dir), min_jaccard=threshold if metric == "jaccard" else None)
+    export_csv(sim.graph_edges(sim.pair_similarity(pairs), metric=metric, threshold=threshold), path)
     return read_csv(spark, path, EDGE_SCHEMA).orderBy("source", "target")
 
 
@@ -97,6 +99,11 @@ def top_similar_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.top_similar_apps(pair_similarity(spark, data_dir))
 
 
+def reviewer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten games for every reviewer, similar to those the reviewer voted up and not yet reviewed."""
+    return recommendations.recommend_apps(loaded_reviews(spark, data_dir))
+
+
 def graph_node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degree and weighted degree of each app in the default games map."""
     return sim.node_degrees(games_map_edges(spark, data_dir))
@@ -152,6 +159,21 @@ SELECT appid, rank::INTEGER AS rank, other AS similar_appid, jaccard, shared_rev
     SELECT appid2, appid1, jaccard, shared_reviewers FROM similarity) d) r
 WHERE rank <= 10""")
 
+REVIEWER_RECOMMENDATIONS_SQL = with_ctes(LOADED_REVIEWS_SQL, PAIR_TABLE_CTES, """
+directed AS (
+  SELECT appid1 AS appid, appid2 AS other, jaccard FROM similarity
+  UNION ALL SELECT appid2, appid1, jaccard FROM similarity),
+neighbours AS (
+  SELECT * FROM directed QUALIFY row_number() OVER (PARTITION BY appid ORDER BY jaccard DESC, other) <= 10),
+liked AS (SELECT DISTINCT steamid, appid FROM loaded_reviews WHERE steamid <> 0 AND voted_up),
+scored AS (
+  SELECT l.steamid, n.other AS appid, round(sum(n.jaccard), 9) AS score
+  FROM liked l JOIN neighbours n ON n.appid = l.appid
+  LEFT JOIN memberships m ON m.steamid = l.steamid AND m.appid = n.other
+  WHERE m.appid IS NULL GROUP BY 1, 2)""", body="""
+SELECT steamid, row_number() OVER (PARTITION BY steamid ORDER BY score DESC, appid)::INTEGER AS rank, appid, score
+FROM scored QUALIFY rank <= 10""")
+
 GRAPH_NODE_DEGREES_SQL = with_ctes(LOADED_REVIEWS_SQL, PAIR_TABLE_CTES, body="""
 SELECT appid, count(*) AS degree, sum(weight) AS weighted_degree FROM (
   SELECT appid1 AS appid, jaccard AS weight FROM similarity

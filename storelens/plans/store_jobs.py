@@ -8,15 +8,17 @@ stage and returns what it wrote. Reruns on the same input give the same tables.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.functions.columns import row_digest
 from storelens.operators import loading, merging, similarity
 from storelens.plans.common import LOADED_TAGS_SQL, PAIR_TABLE_CTES, typed_apps_sql, typed_reviews_sql, with_ctes
 from storelens.plans.similarity_jobs import SHARED_REVIEWERS_SQL
 from storelens.sources.landing import read_table
-from storelens.sources.tables import export_csv, publish_checked, read_csv, table_path
+from storelens.sources.tables import export_csv, publish_checked, read_csv, read_published, table_path
 
 # Split points of the incremental loads: store records fetched before this
 # moment form the current apps table, review files modified before the other
@@ -150,6 +152,32 @@ def refresh_shared_reviewers(spark: SparkSession, data_dir: str, warehouse: str
     return publish_pairs(merged_reviews(spark, data_dir, warehouse), warehouse)[0]
 
 
+def table_changes(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows before and after, keys added, and keys whose row differs (NULLs equal), as one row."""
+    side = lambda df, name: df.select(*keys, row_digest([c for c in after.columns if c not in keys]).alias(name))
+    both = side(before, "old").join(side(after, "new"), keys, "full_outer")
+    there = lambda name: F.count(name).cast("bigint")
+    return both.agg(there("old").alias("rows_before"), F.count_if(F.col("old").isNull()).alias("added"),
+                    F.count_if(F.col("old") != F.col("new")).alias("changed"), there("new").alias("rows_after"))
+
+
+def refresh_store_database(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Merge a new landing into all four tables and report per table what changed.
+
+    Each table becomes current only after its check; the state before stays beside it. Applying
+    the same landing again adds and changes nothing.
+    """
+    before = lambda name: read_published(spark, table_path(spark, f"{name}_before_increment", warehouse))
+    keys = {"tags": ["tagid"], "apps": ["appid"], "reviews": ["recommendationid"], "app_shared_reviewers": ["appid1", "appid2"]}
+    after = {"tags": upsert_tags_incremental(spark, data_dir, warehouse), "apps": upsert_apps_incremental(spark, data_dir, warehouse),
+             "reviews": merged_reviews(spark, data_dir, warehouse)}
+    _earlier(similarity.shared_reviewers(before("reviews")), "app_shared_reviewers", keys["app_shared_reviewers"], warehouse)
+    after["app_shared_reviewers"] = publish_pairs(after["reviews"], warehouse)[0]
+    reports = [table_changes(before(name), table, keys[name]).select(F.lit(name).alias("table_name"), "*")
+               for name, table in after.items()]
+    return reduce(DataFrame.unionByName, reports)
+
+
 _LATER_FILES = "file_name IN (SELECT file_name FROM review_files WHERE modified_at >= TIMESTAMP '2026-12-05 00:00:00')"
 _EARLY_REVIEWS = typed_reviews_sql(f"NOT ({_LATER_FILES})")
 _LATE_REVIEWS = typed_reviews_sql(_LATER_FILES)
@@ -184,6 +212,27 @@ REFRESH_SHARED_REVIEWERS_SQL = with_ctes(
     PAIR_TABLE_CTES,
     body="SELECT appid1, appid2, reviews1, reviews2, shared_reviewers FROM shared")
 
+_EARLY_PAIRS = with_ctes(
+    f"loaded_reviews AS (SELECT recommendationid, appid, author.steamid AS steamid FROM ({_EARLY_REVIEWS}) m)",
+    PAIR_TABLE_CTES,
+    body="SELECT appid1, appid2, reviews1, reviews2, shared_reviewers FROM shared")
+
+
+def _changes_sql(name: str, before: str, after: str, *keys: str) -> str:
+    same = " AND ".join(f"b.{key} = a.{key}" for key in keys)
+    return f"""
+SELECT '{name}' AS table_name, count(b.{keys[0]}) AS rows_before, count(*) FILTER (b.{keys[0]} IS NULL) AS added,
+       count(*) FILTER (b.{keys[0]} = a.{keys[0]} AND a IS DISTINCT FROM b) AS changed, count(a.{keys[0]}) AS rows_after
+FROM ({before}) b FULL JOIN ({after}) a ON {same}"""
+
+
+REFRESH_STORE_DATABASE_SQL = " UNION ALL ".join([
+    _changes_sql("tags", LOAD_TAGS_SQL.replace("FROM tag_list", f"FROM tag_list WHERE tag_pos < {TAGS_SPLIT_POS}"),
+                 UPSERT_TAGS_INCREMENTAL_SQL, "tagid"),
+    _changes_sql("apps", typed_apps_sql("fetched_at < TIMESTAMP '2026-11-12 00:00:00'"), UPSERT_APPS_INCREMENTAL_SQL, "appid"),
+    _changes_sql("reviews", _EARLY_REVIEWS, _MERGED_REVIEWS, "recommendationid"),
+    _changes_sql("app_shared_reviewers", _EARLY_PAIRS, REFRESH_SHARED_REVIEWERS_SQL, "appid1", "appid2")])
+
 BUILD_STORE_DATABASE_SQL = f"""
 SELECT 'tags' AS table_name, count(*)::BIGINT AS row_count FROM ({LOAD_TAGS_SQL}) t
 UNION ALL SELECT 'apps', count(*)::BIGINT FROM ({LOAD_APPS_SQL}) a

@@ -7,8 +7,9 @@ import os
 
 import pytest
 
-from storelens.operators import audit, graph, loading, publishers, releases, review_stats
-from storelens.plans import approx_jobs
+from storelens.operators import (
+    audit, graph, loading, merging, publishers, recommendations, releases, review_stats, sketches)
+from storelens.plans import approx_jobs, store_jobs
 from storelens.session import warehouse_dir
 from storelens.sources import landing
 from storelens.sources.tables import export_csv, read_csv
@@ -127,3 +128,34 @@ def test_pagerank_error_bound(spark, sf001, monkeypatch):
     monkeypatch.setattr(graph, "pagerank", lambda *_, **__: off)
     with pytest.raises(graph.NotConvergedError):
         approx_jobs.games_map_pagerank_tolerance(spark, sf001)
+
+
+def test_recommendations(spark):
+    # Reviewers 1 to 4; games 10 and 20 share three of them, 30 shares reviewer 4 with 20. Made up for the test.
+    seen = [(1, 10, True), (1, 20, True), (2, 10, True), (2, 20, False), (3, 10, True), (3, 20, True), (4, 20, True), (4, 30, True),
+            (5, 10, True), (5, 10, False), (6, 30, False), (0, 10, True)]
+    reviews = spark.createDataFrame([((s,), a, v) for s, a, v in seen], "author struct<steamid: long>, appid int, voted_up boolean")
+    got = sorted(map(tuple, recommendations.recommend_apps(reviews).collect()))
+    near, far = round(3 / (6 + 4 - 3), 9), round(1 / (4 + 2 - 1), 9)
+    assert got == [(1, 1, 30, far), (3, 1, 30, far), (4, 1, 10, near), (5, 1, 20, near)]
+
+
+def test_duplicate_ids_by_hand(spark):
+    rows = [("1", "a.json", 0, "x"), ("1", "a.json", 0, "x"), (" 1", "b.json", 3, "x"), ("2", "a.json", 1, None), ("2", "b.json", 1, None),
+            ("3", "a.json", 2, "y"), (None, "a.json", 4, "z"), (None, "a.json", 4, "z"), ("4", "c.json", 0, None), ("4", "c.json", 0, "")]
+    records = spark.createDataFrame(rows, "recommendationid string, file_name string, rec_pos int, review string")
+    got = {r.recommendationid: tuple(r)[1:] for r in audit.duplicate_review_ids(records).collect()}
+    assert got == {1: (3, 2, 1, True), 2: (2, 2, 0, False), 4: (2, 1, 0, True)}
+
+
+def test_apps_with_one_common_reviewer_pair_up(spark):
+    members = spark.createDataFrame([(0, a) for a in range(30)] + [(s, 99) for s in range(40)], "steamid long, appid int")
+    pairs = sketches.minhash_similar_pairs(members).collect()
+    assert {(r.appid1, r.appid2) for r in pairs} == {(a, b) for b in range(30) for a in range(b)} and len(pairs) == 435
+
+
+def test_table_changes_and_repeated_refresh(spark):
+    table = lambda rows: spark.createDataFrame(rows, "id int, name string, tags array<string>")
+    before, after = table([(1, "a", None), (2, None, ["x"]), (3, "c", [])]), table([(1, "a", None), (2, None, ["y"]), (3, "c", []), (4, "d", [])])
+    assert tuple(store_jobs.table_changes(before, after, ["id"]).first()) == (3, 1, 1, 4)
+    assert tuple(store_jobs.table_changes(after, merging.upsert(after, after.where("id > 1"), ["id"]), ["id"]).first()) == (4, 0, 0, 4)

@@ -41,7 +41,8 @@ CASES = [
     (store_jobs, "export_app_list"), (store_jobs, "upsert_apps_incremental"),
     (store_jobs, "upsert_tags_incremental"), (store_jobs, "insert_new_reviews_incremental"),
     (store_jobs, "publish_shared_reviewers"), (store_jobs, "build_store_database"),
-    (store_jobs, "refresh_shared_reviewers"),
+    (store_jobs, "refresh_shared_reviewers"), (store_jobs, "refresh_store_database"),
+    (similarity_jobs, "reviewer_recommendations"),
     (stream_jobs, "stream_daily_review_volume"),
     (similarity_jobs, "publisher_pair_overlap"), (catalog_views, "sql_catalogue_similar_games"),
 ]
@@ -72,6 +73,8 @@ def test_streams_end_state(spark, sf001, name):
     (catalog_jobs, "apps_catalog_view"), (distribution_jobs, "revenue_deciles"),
     (review_jobs, "app_review_summary"), (audit_jobs, "review_load_rejects"),
     (audit_jobs, "duplicate_review_ids"), (store_jobs, "load_apps"), (store_jobs, "load_reviews"),
+    (similarity_jobs, "games_map_edges"), (similarity_jobs, "reviewer_recommendations"),
+    (store_jobs, "refresh_store_database"),
 ], ids=lambda v: v if isinstance(v, str) else "")
 def test_odd_rows(spark, odd, module, name):
     """The copy of the tables with NULLs, repeated rows and repeated keys."""
