@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.operators.similarity import APPS_PER_SLICE, sliced_pairs
+from storelens.session import cut_lineage
 
 # Theta sketch size (log2 of nominal entries): exact up to 16,384 distinct values,
 # relative standard error about 0.8% above that.
@@ -123,6 +124,8 @@ def minhash_similar_pairs(memberships: DataFrame, threshold: float = MINHASH_THR
     Candidates come from MinHash banding; each candidate's Jaccard is then
     computed exactly, so no reported pair is below the threshold.
     """
-    candidates = candidate_pairs(band_buckets(memberships))
+    # Read several times below; one short row for each app.
+    signed = cut_lineage(band_buckets(memberships))
+    candidates = candidate_pairs(signed)
     scored = exact_jaccard(candidates, memberships)
     return scored.where(F.col("jaccard_estimate") >= threshold)
