@@ -50,6 +50,19 @@ def test_kneser_ney(spark):
         assert abs(-score - direct_bits(corpus, word)) < 1e-3, word
 
 
+def test_blocks_add_up(spark):
+    """A model in many blocks keeps every sequence, also those seen once in a rare language."""
+    corpus = [("the cat and the dog sat on the mat", "en")] * 20 + [("der Hund und die Katze", "de")]
+    docs = spark.createDataFrame(corpus, "text string, lang string")
+    whole, parts = language_id.train(docs), language_id.train(docs, block_values=100)
+    assert len(whole.blocks) == 1 and len(parts.blocks) > 3 and parts.languages == ["de", "en"]
+    words = ["hund", "katze", "mat", "x"]
+    assert np.allclose(whole.score_words(words)[0], parts.score_words(words)[0], atol=1e-4)
+    texts = docs.distinct().withColumnRenamed("lang", "doc_id")
+    found = language_id.identify(texts, parts).collect()
+    assert {r.doc_id: r.language for r in found} == {"de": "de", "en": "en"}
+
+
 def test_odd_texts(spark):
     docs = spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 5, "text string, lang string")
     models = language_id.train(docs)
