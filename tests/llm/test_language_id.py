@@ -63,6 +63,20 @@ def test_blocks_add_up(spark):
     assert {r.doc_id: r.language for r in found} == {"de": "de", "en": "en"}
 
 
+def test_long_strings_count_whole(spark):
+    """Every character of a text without spaces is counted and scored once; the texts are made up."""
+    long = "".join("abcdefg"[i * i % 7] + "xyz"[i % 3] for i in range(90))
+    corpus = [long, long[:41], "ab " + long[:40]]
+    models = language_id.train(spark.createDataFrame([(t, "en") for t in corpus], "text string, lang string"))
+    for word in [long, long[::-1], long[5:88], long[:80]]:
+        scores, lengths = models.score_words(language_id.text_words(word))
+        assert lengths.sum() == len(word) + 1
+        assert abs(-scores.sum() - direct_bits(corpus, word)) < 1e-3
+    docs = spark.createDataFrame([("the dog and the cat", "en"), ("猫と犬が庭にいる" * 3, "ja")], "text string, lang string")
+    quoted = spark.createDataFrame([(1, '"thedogandthecatandthedogandthecatandthedog"' + "猫と犬が庭にいる" * 30)], "doc_id int, text string")
+    assert language_id.identify(quoted, language_id.train(docs)).first().language == "ja"
+
+
 def test_odd_texts(spark):
     docs = spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 5, "text string, lang string")
     models = language_id.train(docs)
