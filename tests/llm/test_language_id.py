@@ -77,6 +77,16 @@ def test_long_strings_count_whole(spark):
     assert language_id.identify(quoted, language_id.train(docs)).first().language == "ja"
 
 
+def test_rare_language_has_a_limit(spark):
+    """One text in a hundred thousand is enough to reject what doesn't read like it."""
+    many = spark.range(100_000).selectExpr("concat('the cat and the dog ', id % 50) as text", "'en' as lang")
+    rare = spark.createDataFrame([("der Hund und die Katze", "de")], "text string, lang string")
+    models = language_id.train(many.unionAll(rare))
+    assert np.isfinite(models.limits).all()
+    odd = spark.createDataFrame([(1, "der Hund und die Katze"), (2, "hxqzku ndkzx derzzq")], "doc_id int, text string")
+    assert {r.doc_id: r.accepted for r in language_id.identify(odd, models).collect()} == {1: True, 2: False}
+
+
 def test_odd_texts(spark):
     docs = spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 5, "text string, lang string")
     models = language_id.train(docs)
