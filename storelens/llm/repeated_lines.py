@@ -5,6 +5,9 @@ of any length of three lines or more is covered by its windows. The first occurr
 document id and then position, stays; the lines covered by later occurrences go. A removed line
 always has an earlier copy, so one copy of every line stays in the corpus.
 
+A text of one or two lines is one window of all its lines, so it goes if an earlier text is the
+same. Repeats of one or two lines inside longer texts are outside this method and stay.
+
 Lines without words are skipped when windows are formed, and white space at the ends of a line
 doesn't count. Hashes of 128 bits stand for the lines of a window.
 """
@@ -24,10 +27,10 @@ def line_windows(text: Column, window_lines: int = WINDOW_LINES) -> Column:
     lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(
         F.regexp_replace(line, r"^\s+|\s+$", "").alias("line"), i.alias("at")))
     lines = F.filter(lines, lambda line: line["line"] != "")
-    windows = F.transform(F.array(lines), lambda all_: F.when(F.size(all_) >= window_lines, F.transform(
-        F.sequence(F.lit(0), F.size(all_) - window_lines), lambda i: F.struct(
+    windows = F.transform(F.array(lines), lambda all_: F.when(F.size(all_) > 0, F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(all_) - window_lines, F.lit(0))), lambda i: F.struct(
             F.unhex(F.md5(F.concat_ws("\n", *(F.get(all_, i + k)["line"] for k in range(window_lines))))).alias("digest"),
-            F.array(*(F.get(all_, i + k)["at"] for k in range(window_lines))).alias("lines")))))
+            F.array_compact(F.array(*(F.get(all_, i + k)["at"] for k in range(window_lines)))).alias("lines")))))
     return F.element_at(windows, 1)
 
 

@@ -70,7 +70,7 @@ def test_repeated_lines(spark, texts):
     first, windows = {}, {}
     for i, text in enumerate(texts):
         lines = [(n, line.strip()) for n, line in enumerate((text or "").split("\n")) if line.strip()]
-        windows[i] = [(tuple(s for _, s in lines[k:k + 3]), [n for n, _ in lines[k:k + 3]]) for k in range(len(lines) - 2)]
+        windows[i] = [(tuple(s for _, s in lines[k:k + 3]), [n for n, _ in lines[k:k + 3]]) for k in range(max(len(lines) - 2, min(len(lines), 1)))]
         for key, at in windows[i]:
             first.setdefault(key, (i, at[0]))
     for i, text in enumerate(texts):
@@ -80,6 +80,14 @@ def test_repeated_lines(spark, texts):
     assert any(got[i] != t for i, t in enumerate(texts))
 
 
+def test_short_copies(spark):
+    """Texts of one or two lines go if an earlier text is the same; a line inside a longer text stays."""
+    texts = ["one long line", " one long line\n\n", "a\nb", "a\n \nb", "b", "a\nb\nc", "one long line\nb\nc"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text.strip() for r in repeated_lines.remove_repeated_lines(docs).collect()}
+    assert got == {0: texts[0], 1: "", 2: texts[2], 3: "", 4: "b", 5: texts[5], 6: texts[6]}
+
+
 def brute_fingerprint(text):
     words = re.findall("[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
