@@ -56,6 +56,8 @@ OTHER_SCRIPT = re.compile("[^\x01-\u024f\u2010-\u2027\u20ac]")
 # Stands between pieces that are encoded together. No merge of the tokenizer may hold it.
 BETWEEN = "\0"
 PIECES_AT_ONCE = 200
+# Ids that a task remembers before it starts over.
+MAX_IDS = 8 * MAX_WORDS
 
 
 class TextEncoder:
@@ -63,14 +65,16 @@ class TextEncoder:
 
     Splitting takes the tokenizers library longer than merging, so where the tokenizer splits by
     the usual byte-level pattern, Latin texts are split here and their new pieces encoded many at once.
+    A text that holds an added token, such as an end-of-text mark, is encoded whole.
     """
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.merger = None
         parts = json.loads(definition)
+        added = [re.escape(token["content"]) for token in parts.get("added_tokens") or () if token["content"]]
+        self.added = re.compile("|".join(added)) if added else None
         splitter = parts.get("pre_tokenizer") or {}
         if (parts.get("normalizer") is None and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
                 and not splitter["add_prefix_space"]):
@@ -102,20 +106,26 @@ class TextEncoder:
         inside = ids != self.between
         self._remember(ids[inside], np.diff(np.cumsum(inside)[~inside], prepend=0))
 
+    def _split(self, text: str) -> re.Pattern[str] | None:
+        """The pattern that cuts the text into pieces; None if it is encoded whole."""
+        if self.added and self.added.search(text):
+            return None
+        return PIECE if self.merger is not None and not OTHER_SCRIPT.search(text) else CHUNK
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``END_ID``, and the number of ids of each."""
-        if len(self.pieces) > MAX_WORDS:
+        if len(self.pieces) > MAX_WORDS or len(self.ids) > MAX_IDS:
             self._forget()
         if not self.pieces:
             self.pieces[None]  # stands for the end of a text
             self.pieces.take_fresh()
             self._remember(np.array([END_ID]), np.array([1]))
         end, numbers = np.array([self.pieces[None]]), [None] * len(texts)
-        latin = [self.merger is not None and not OTHER_SCRIPT.search(text or "") for text in texts]
-        for split, encode, here in ((PIECE, self._encode_pieces, True), (CHUNK, self._encode_chunks, False)):
+        splits = [self._split(text or "") for text in texts]
+        for split, encode in ((PIECE, self._encode_pieces), (CHUNK, self._encode_chunks), (None, self._encode_chunks)):
             for i, text in enumerate(texts):
-                if latin[i] == here:
-                    numbers[i] = self.pieces.numbers(split.findall(text or ""))
+                if splits[i] is split:
+                    numbers[i] = self.pieces.numbers(split.findall(text or "") if split else [text])
             if fresh := self.pieces.take_fresh():
                 encode(fresh)
         ends = np.cumsum([len(n) + 1 for n in numbers])

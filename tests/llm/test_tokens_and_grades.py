@@ -41,7 +41,6 @@ def test_token_files(spark, docs, texts, scratch_dir):
     from tokenizers import Tokenizer
     path = jobs.tokenizer_file(jobs.BYTE_TOKENIZER)
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     token_files.write_token_files(docs, f"{scratch_dir}/files", path)
     start, digests = 0, {r.doc_id: r for r in token_files.read_token_files(spark, f"{scratch_dir}/files", digest=True).collect()}
     for row in sorted(token_files.read_token_files(spark, f"{scratch_dir}/files").collect()):
@@ -87,9 +86,8 @@ def test_text_encoder_agrees_with_the_library():
     with open(jobs.tokenizer_file(jobs.BYTE_TOKENIZER), encoding="utf-8") as file:
         definition = file.read()
     encoder, library = token_files.TextEncoder(definition), Tokenizer.from_str(definition)
-    library.encode_special_tokens = True
     pick = random.Random(3)
-    texts = [None, "", "  \n\n a", "a\0b c", "it's 'sfoo we'll", "<|endoftext|> x", "x" * 5000, "\u65e5\u672c a, it's", "\u0440\u0443 b"]
+    texts = [None, "", "  \n\n a", "a\0b c", "it's 'sfoo we'll", "<|endoftext|> x", "end <|endoftext|> next", "\u65e5<|endoftext|><|endoftext|>\n a", "<|endoftext| >", "x" * 5000, "\u65e5\u672c a, it's", "\u0440\u0443 b"]
     texts += ["".join(pick.choice(" \t\n\r'sdlvetm.,09aZ\xe9\xdf\xbd\xb2\x85\xa0\x1c\x1f\u2019\u0100\u024f\u20ac\xad") for _ in range(40))
               for _ in range(3000)]
     ids, counts = encoder.encode(texts)
