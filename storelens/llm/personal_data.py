@@ -49,6 +49,7 @@ MASKED = re.compile(
     rf"(?:(?P<at>{_AT}|@)(?P<host>[A-Za-z0-9-]+(?:(?:\.|{_DOT}|\s+dot\s+)[A-Za-z0-9-]+)+)"
     rf"|\s+at\s+(?P<plain>(?:[A-Za-z0-9-]+\s+dot\s+)+(?:{_TOP_DOMAINS})(?![A-Za-z0-9-])))", re.I)
 DOT = re.compile(rf"{_DOT}|\s+dot\s+", re.I)
+DOT_HINT = re.compile(r"\sdot\s")
 MASK_HINT = re.compile(r"[\[({<]\s*(?:at|dot)\s*[\])}>]")
 SPANS = "array<struct<first: int, after: int, kind: int>>"
 
@@ -118,23 +119,16 @@ class Normalizer:
         self.first, self.after = first + self.first[done:], after + self.after[done:]
 
 
-def plain_words(text: str, table: dict[int, str]) -> str:
-    """Look-alikes as plain characters, one for one, in words that also hold ASCII letters or digits."""
-    def word(match: re.Match[str]) -> str:
-        plain = match[0].translate(table)
-        return plain if plain.isascii() else match[0]
-    return re.sub(r"\S+", word, text)
-
-
 def find_disguised(text: str, table: dict[int, str]) -> list[Span]:
     """Personal data that shows once look-alikes, spelled digits and masked signs are plain.
 
-    ``table`` maps the look-alikes that the text holds; it is empty if there are none.
+    ``table`` maps look-alikes to one plain character each; it is empty if the text holds none. Other
+    characters beside them, such as quotes or Chinese text, stay and end a match as usual.
     """
-    folded = plain_words(text, table) if table else text
+    folded = text.translate(table) if table else text
     lowered = folded.lower()
     edits = []
-    if " dot " in lowered or MASK_HINT.search(lowered):
+    if DOT_HINT.search(lowered) or MASK_HINT.search(lowered):
         for match in MASKED.finditer(folded):
             for name in ("user", "host", "plain"):
                 if match[name]:
@@ -148,8 +142,8 @@ def find_disguised(text: str, table: dict[int, str]) -> list[Span]:
                 end = match.start() + piece.end()
                 edits.append((begin, end, part))
                 begin = end
-    if not edits and folded == text:
-        return []
+    if not edits:
+        return find_plain(folded) if folded != text else []
     plain = Normalizer(folded)
     plain.rewrite(sorted(edits))
     return [(plain.first[a], plain.after[b - 1], kind) for a, b, kind in find_plain(plain.text)]
