@@ -4,7 +4,8 @@ Three patterns find assigned secrets, access keys and long hexadecimal strings.
 every run of 20 or more characters of a key alphabet is a candidate: a window of 20 characters
 slides over it and its Shannon entropy is kept up to date from the counts of the character that
 leaves and the one that enters. Each character class has its own threshold. Candidates that hold
-an allowed string, such as a placeholder, are suppressed.
+an allowed string, such as a placeholder, are suppressed. What the patterns found is cut out of a
+candidate first, and each remaining piece of 20 or more characters is a candidate of its own.
 
 Spans count in characters, with the end exclusive.
 """
@@ -96,11 +97,27 @@ def _is_secret(candidate: Column) -> Column:
         (bits < 100) & ~F.lower(candidate).rlike(ALLOWED), highest_entropy(candidate) >= bits).otherwise(False))
 
 
+def _outside(run: Column, spans: Column) -> Column:
+    """The pieces of a run, as (first, found), that lie outside all spans and are long enough for a window."""
+    end = run["first"] + F.length(run["found"])
+    inside = F.filter(spans, lambda s: (s["first"] < end) & (s["after"] > run["first"]))
+
+    def pieces(touching: Column) -> Column:
+        starts = F.array_distinct(F.concat(F.array(run["first"]), F.transform(touching, lambda s: s["after"])))
+        free = F.filter(starts, lambda at: ~F.exists(touching, lambda s: (s["first"] <= at) & (s["after"] > at)))
+        until = lambda at: F.coalesce(F.array_min(F.filter(F.transform(touching, lambda s: s["first"]), lambda first: first > at)), end)
+        return F.filter(F.transform(free, lambda at: F.struct(
+            at.alias("first"), F.substring(run["found"], at - run["first"] + 1, until(at) - at).alias("found"))),
+            lambda piece: F.length(piece["found"]) >= WINDOW)
+    return _with(inside, lambda touching: F.when(F.size(touching) == 0, F.array(F.struct(
+        run["first"].alias("first"), run["found"].alias("found")))).otherwise(pieces(touching)))
+
+
 def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Add ``base_secrets`` and ``secrets`` in place of the text.
 
     Both are arrays of (first, kind, after) in this order, where ``kind`` is an index into
-    ``KINDS``. ``secrets`` holds the base spans and the high-entropy candidates that touch none of
+    ``KINDS``. ``secrets`` holds the base spans and the high-entropy candidates outside
     them. NULL and empty texts have none. Columns of these names are replaced.
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (text_column, "base_secrets", "secrets")]
@@ -109,8 +126,7 @@ def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     assigned = F.filter(_found(text, ASSIGN), lambda m: F.length(F.regexp_extract(m["found"], ASSIGN, 1)) >= ASSIGN_LENGTH)
     found = found.select("_row", "_text", F.sort_array(F.concat(
         _spans(assigned, "assign"), _spans(_found(text, ACCESS), "access"), _spans(_found(text, HEX), "hex"))).alias("_base"))
-    candidates = F.filter(_found(text, CANDIDATE), lambda m: ~F.exists(
-        F.col("_base"), lambda s: (s["first"] < m["first"] + F.length(m["found"])) & (s["after"] > m["first"])))
+    candidates = F.flatten(F.transform(_found(text, CANDIDATE), lambda m: _outside(m, F.col("_base"))))
     more = _spans(F.filter(candidates, lambda m: _is_secret(m["found"])), "entropy")
     return found.select("_row.*", F.col("_base").alias("base_secrets"),
                         F.sort_array(F.concat(F.col("_base"), more)).alias("secrets"))
