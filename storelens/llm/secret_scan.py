@@ -27,11 +27,11 @@ HEX = r"[0-9a-f]{16,}"
 WINDOW = 20
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 # Character classes of candidates, tried in order, and the bits per character that make a secret.
-# Runs of letters alone are words unless their letters are all but different and of both cases.
+# Long words and paths of one case reach 3.6 bits in ordinary texts, so random letters count from 3.7.
 CLASSES: tuple[tuple[str, float], ...] = (
     (r"^[0-9]+$", math.inf),
     (r"^[0-9A-Fa-f-]+$", 3.0),
-    (r"^[a-z_/=+-]+$|^[A-Z_/=+-]+$|^[A-Z][a-z_/=+-]+$", math.inf),
+    (r"^[a-z_/=+-]+$|^[A-Z_/=+-]+$|^[A-Z][a-z_/=+-]+$", 3.7),
     (r"^[A-Za-z_/=+-]+$", 4.1),
     (r"", 3.7),
 )
