@@ -1,7 +1,7 @@
 """The corpus operators applied to whole tables with production settings.
 
-Each job takes the session and the folder that holds ``documents``, ``benchmark`` and
-``labels`` as ``<name>.parquet``.
+Each job takes the session and the folder that holds ``documents``, ``benchmark``, ``labels``,
+``pages`` and ``embeddings`` as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import (
-    decontamination, language_id, near_duplicates, personal_data, quality_classifier, quality_rules, repeated_lines,
-    secret_scan, sentence_pieces, token_files)
+    centroid_clusters, dataset_manifest, decontamination, host_trust, language_id, near_duplicates, personal_data,
+    quality_classifier, quality_rules, repeated_lines, secret_scan, sentence_pieces, token_files)
 from storelens.session import require_checkpoint_dir, run_id
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 # Training counts every grade alike although most documents are good, so a good one rarely falls below this.
 LEAST_TOP_PROBABILITY = 0.2
+PAGE_RULES = [host_trust.Rule("allow", "org"), host_trust.Rule("block", "example.org", "/es/"),
+              host_trust.Rule("block", "example.org", "/en/1"), host_trust.Rule("allow", "com", "/fr/"),
+              host_trust.Rule("block", "com", "/de/")]
 
 
 def tokenizer_file(name: str) -> str:
@@ -122,3 +125,27 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     models = language_id.train(docs.where(~held_out))
     found = language_id.identify(docs, models)
     return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "bits", "accepted")
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every document against the manifest of the table, half of them received without their line breaks."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.lit(False))
+    received = F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    proofs = dataset_manifest.prove_rows(docs, "doc_id", "source", dataset_manifest.row_digest([*others, F.col("text")]),
+                                         dataset_manifest.row_digest([*others, received]))
+    return proofs.withColumnRenamed("id", "doc_id")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the address rules, or by the links of its host."""
+    judged = host_trust.judge_pages(spark.read.parquet(f"{data_dir}/pages.parquet"), PAGE_RULES)
+    return judged.withColumnRenamed("id", "page_id")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of sixteen centroids for every embedding, with a digest of the centroid."""
+    found = centroid_clusters.cluster_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+                        _sha256_of_list(F.col("centroid").cast("array<string>")).alias("centroid_sha256"))
