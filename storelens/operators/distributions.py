@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from storelens.session import cut_lineage
+
 HEATMAP_X_EDGES = 100
 HEATMAP_Y_BINS = 100
 HEATMAP_SCALES = ("linear", "log")
@@ -110,10 +112,16 @@ def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank") ->
     a row's rank is that offset plus its place in the partition. Give a unique
     last column (an id), so a long run of equal values can still be split
     between partitions.
+
+    Counting and numbering must see the same partitions. Other columns than the
+    sorted ones would be left out of the count, whose smaller partitions adaptive
+    execution merges differently, so such rows are checkpointed after the sort.
     """
     ordered = (df.orderBy(*order_cols)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_row", F.monotonically_increasing_id()))
+    if set(df.columns) - set(order_cols):
+        ordered = cut_lineage(ordered)
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

@@ -39,28 +39,33 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_column: str =
                          max_rounds: int = 200) -> DataFrame:
     """Label every vertex with the smallest id in its connected component.
 
-    A round gives each vertex the smallest label among itself and its
-    neighbours, then replaces each label by that label's own label (pointer
-    jumping), which shortens chains quickly. It stops when no label changes, and
-    raises ``NotConvergedError`` if that takes more than ``max_rounds``.
+    Vertices point to smaller ones of their component. In a round each learns the
+    smallest grandparent among its neighbours, points to it, and also makes its
+    old parent do so; then pointers are shortened. Whole trees join at once, so
+    the rounds grow with the logarithm of the longest chain. It stops when no
+    pointer changes, and raises ``NotConvergedError`` after ``max_rounds``.
     """
     parts = _partitions(vertices)
     links = cut_lineage(edges.select(F.col("source").alias("src"), F.col("target").alias("dst"))
                         .unionByName(edges.select(F.col("target").alias("src"), F.col("source").alias("dst")))
                         .repartition(parts, "src"))
-    labels = cut_lineage(vertices.select(F.col(id_column).alias("id"), F.col(id_column).alias("label"))
-                         .repartition(parts, "id"))
+    own = F.col(id_column)
+    state = cut_lineage(vertices.select(own.alias("id"), own.alias("parent"), own.alias("above")).repartition(parts, "id"))
     for _ in range(max_rounds):
-        offered = links.join(labels.select(F.col("id").alias("src"), "label"), "src") \
-            .select(F.col("dst").alias("id"), "label", F.lit(None).alias("old"))
-        spread = labels.select("id", "label", F.col("label").alias("old")).unionByName(offered) \
-            .groupBy("id").agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        parent = labels.select(F.col("id").alias("label"), F.col("label").alias("jump"))
-        state = cut_lineage(spread.join(parent, "label").select(
-            "id", F.col("jump").alias("label"), (F.col("jump") != F.col("old")).alias("changed")))
-        labels = state.select("id", "label")
+        learned = links.join(state.select(F.col("id").alias("src"), "above"), "src").groupBy(F.col("dst").alias("id")) \
+            .agg(F.min("above").alias("offer"))
+        # NULL stands for no offer, which least() ignores.
+        known = state.join(learned, "id", "left")
+        moved = known.select(F.explode(F.array(
+            F.struct("id", F.least("above", "offer").alias("parent"), F.col("parent").alias("old"), F.col("above").alias("old_above")),
+            F.struct(F.col("parent").alias("id"), F.col("offer").alias("parent"), F.lit(None).alias("old"), F.lit(None).alias("old_above"))
+        )).alias("p")).select("p.*").groupBy("id").agg(
+            F.min("parent").alias("parent"), F.max("old").alias("old"), F.max("old_above").alias("old_above"))
+        above = moved.select(F.col("id").alias("parent"), F.col("parent").alias("above"))
+        state = cut_lineage(moved.join(above, "parent").select(
+            "id", "parent", "above", ((F.col("parent") != F.col("old")) | (F.col("above") != F.col("old_above"))).alias("changed")))
         if state.where("changed").isEmpty():
-            return labels.select(F.col("id").alias(id_column), F.col("label").alias("component"))
+            return state.select(F.col("id").alias(id_column), F.col("parent").alias("component"))
     raise NotConvergedError(f"components still change after {max_rounds} rounds")
 
 

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from storelens.operators import (
-    audit, graph, loading, merging, publishers, recommendations, releases, review_stats, sketches)
+    audit, distributions, graph, loading, merging, publishers, recommendations, releases, review_stats, sketches)
 from storelens.plans import approx_jobs, store_jobs
 from storelens.session import warehouse_dir
 from storelens.sources import landing
@@ -27,6 +27,28 @@ def test_unfinished_graph_results_raise(spark):
         graph.pagerank(vertices, edges, max_rounds=2)
 
 
+def test_components_of_long_chains_take_few_rounds(spark):
+    # Two low ids at the ends of a chain of 2,000, beside a pair and a single vertex.
+    chain = [0, *range(1999, 1, -1), 1]
+    edges = spark.createDataFrame([*zip(chain, chain[1:]), (5000, 5001)], "source int, target int")
+    vertices = spark.createDataFrame([(i,) for i in [*chain, 5000, 5001, 6000]], "appid int")
+    found = {r.appid: r.component for r in graph.connected_components(vertices, edges, max_rounds=30).collect()}
+    assert found == {**dict.fromkeys(chain, 0), 5000: 5000, 5001: 5000, 6000: 6000}
+
+
+def test_global_ranks_keep_wide_rows(spark):
+    # Wide rows and small target partitions, so that partitions are merged by size.
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "20k")
+    try:
+        wide = spark.range(4000).selectExpr("(id * 37) % 4000 as id", "sha2(string(id), 512) as text").repartition(7)
+        ranked = distributions.global_rank(wide, ["id"], "place")
+        assert ranked.where("id = place").count() == 4000
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_long_cursor_and_trailing_blanks(spark, scratch_dir):
     cursor = "c" * 300
     for name, text in {"1-failed.json": f"[{{}}]\n\n{cursor}\n", "2.json": "[]" + " " * 400 + "\n"}.items():
