@@ -129,7 +129,9 @@ def _with_outer(nodes: DataFrame, outer: DataFrame):
 
 def _positions_in_groups(leaves: DataFrame) -> DataFrame:
     """Number all leaves, and those of each tree from zero, without bringing a tree into one task."""
-    placed = cut_lineage(global_rank(leaves, ["tree", "id", "digest", "received"], "place"))
+    # The sort reads its input twice, so texts are hashed before it. Short keys keep its samples small.
+    hashed = cut_lineage(leaves.withColumn("tie", F.concat(F.left("digest", F.lit(8)), F.left("received", F.lit(8)))))
+    placed = global_rank(hashed, ["tree", "id", "tie"], "place")
     starts = cut_lineage(placed.groupBy("tree").agg(F.min("place").alias("start")))
     few = starts.count() <= MAX_BROADCAST_GROUPS
     return placed.join(F.broadcast(starts) if few else starts, "tree").withColumn("position", F.col("place") - F.col("start"))

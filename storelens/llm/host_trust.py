@@ -113,7 +113,7 @@ def judge_pages(pages: DataFrame, rules: list[Rule], id_column: str = "page_id",
     trusted, blocked = seeds.agg(F.sum("trust"), F.sum("distrust")).first()
     seeds = seeds.select("host", (F.col("trust") / F.lit(trusted or 1.0)).alias("trust"),
                          (F.col("distrust") / F.lit(blocked or 1.0)).alias("distrust"))
-    hosts = propagate(host_edges(located), seeds)
+    hosts = propagate(cut_lineage(host_edges(located)), seeds)
 
     judged = ruled.drop("html").join(hosts, "host", "left")
     suspect = F.col("distrust") > max_distrust * (F.col("trust") + F.col("distrust"))
