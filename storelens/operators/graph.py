@@ -1,7 +1,7 @@
 """Iterative graph algorithms on the games map: connected components and PageRank.
 
 Both iterate joins and aggregates over DataFrames. The inputs are checkpointed
-once, and each round's state is checkpointed to the shared checkpoint folder: a
+once, and each round's state is written to the shared checkpoint folder: a
 round's plan starts from plain rows however many rounds went before, and a lost
 executor costs one round at most. Convergence checks return single numbers.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.session import cut_lineage
+from storelens.session import cut_lineage, save_round
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -46,11 +46,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_column: str =
     pointer changes, and raises ``NotConvergedError`` after ``max_rounds``.
     """
     parts = _partitions(vertices)
-    links = cut_lineage(edges.select(F.col("source").alias("src"), F.col("target").alias("dst"))
+    links = save_round(edges.select(F.col("source").alias("src"), F.col("target").alias("dst"))
                         .unionByName(edges.select(F.col("target").alias("src"), F.col("source").alias("dst")))
                         .repartition(parts, "src"))
     own = F.col(id_column)
-    state = cut_lineage(vertices.select(own.alias("id"), own.alias("parent"), own.alias("above")).repartition(parts, "id"))
+    state = save_round(vertices.select(own.alias("id"), own.alias("parent"), own.alias("above")).repartition(parts, "id"))
     for _ in range(max_rounds):
         learned = links.join(state.select(F.col("id").alias("src"), "above"), "src").groupBy(F.col("dst").alias("id")) \
             .agg(F.min("above").alias("offer"))
@@ -62,7 +62,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_column: str =
         )).alias("p")).select("p.*").groupBy("id").agg(
             F.min("parent").alias("parent"), F.max("old").alias("old"), F.max("old_above").alias("old_above"))
         above = moved.select(F.col("id").alias("parent"), F.col("parent").alias("above"))
-        state = cut_lineage(moved.join(above, "parent").select(
+        state = save_round(moved.join(above, "parent").select(
             "id", "parent", "above", ((F.col("parent") != F.col("old")) | (F.col("above") != F.col("old_above"))).alias("changed")))
         if state.where("changed").isEmpty():
             return state.select(F.col("id").alias(id_column), F.col("parent").alias("component"))
@@ -119,7 +119,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
             (F.lit(omega) * (F.lit(base) + damping * F.col("_in") - F.col("_prev"))
              + F.col("_prev")).alias("rank"),
             F.col("rank").alias("_prev"))
-        state = cut_lineage(step)
+        state = save_round(step)
         delta = state.agg(F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank"))).first()[0]
         ranks = state.select("appid", "rank")
         if delta is not None and delta < tolerance:

@@ -57,6 +57,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def save_round(df: DataFrame) -> DataFrame:
+    """Write one round of an iteration to the shared checkpoint folder and read it back.
+
+    A checkpoint passes its estimated size on. Where rounds join their own results, that
+    estimate grows exponentially until planning stands still. A written table has its true
+    size, which also lets Spark broadcast small ones.
+    """
+    folder = f"{require_checkpoint_dir(df.sparkSession)}/round-{run_id()}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Root folder of the tables the write jobs produce.
 
