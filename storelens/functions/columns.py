@@ -70,6 +70,11 @@ def epoch_to_timestamp(seconds: Column | str) -> Column:
     return F.timestamp_add("SECOND", col_of(seconds), F.expr(_EPOCH_NTZ))
 
 
+def utc_wall_time(moment: Column | str) -> Column:
+    """A zoned timestamp as zone-less UTC wall time, whatever the session time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col_of(moment)), F.expr(_EPOCH_NTZ))
+
+
 def map_figure(m: Column, key: str, type_name: str = "int",
                missing=0, what: str | None = None) -> Column:
     """Read one figure out of a string-to-string map.

@@ -90,3 +90,16 @@ def tag_release_trends(apps: DataFrame, tags: DataFrame, as_of: dt.date | None =
         F.count(F.lit(1)).alias("apps"), F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("store_reviews"))
     return per_tag.join(tags, "tagid").join(per_year, "year").select(
         "tagid", "tagname", "year", "apps", "store_reviews", (F.col("apps") / F.col("year_apps")).alias("release_share"))
+
+
+def publisher_release_runs(apps: DataFrame, as_of: dt.date | None = None, gap_days: int = 30) -> DataFrame:
+    """Series of a publisher's releases, each at most ``gap_days`` after the one before.
+
+    Runs are session windows over release days; the half day keeps a release just at the gap inside.
+    """
+    names = apps.select("appid", F.explode(F.array_distinct(F.array_compact("publishers"))).alias("publisher"))
+    rows = names.join(released_apps(apps, as_of), "appid")
+    run = F.session_window(F.col("release_day").cast("timestamp_ntz"), f"{gap_days * 24 + 12} hours")
+    return rows.groupBy("publisher", run).agg(
+        F.min("release_day").alias("first_day"), F.max("release_day").alias("last_day"), F.count(F.lit(1)).alias("releases")) \
+        .select("publisher", "first_day", "last_day", "releases")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import catalog, distributions
+from storelens.operators import catalog, distributions, revenue_summaries
 from storelens.plans.common import LOADED_APPS_SQL, loaded_apps, with_ctes
+from storelens.sources.tables import publish_checked, table_path
 
 # Tag of the filtered revenue curve.
 CURVE_TAG = 913553
@@ -52,6 +53,18 @@ def approx_revenue_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.approx_revenue_deciles(catalog.paid_app_revenue(loaded_apps(spark, data_dir)))
 
 
+def tag_year_revenue_quantiles(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Revenue deciles per tag and release year, and per tag over all years, from stored summaries.
+
+    Publishes the summaries as table ``tag_year_revenue``; all figures come from that table.
+    """
+    apps = loaded_apps(spark, data_dir)
+    summaries = revenue_summaries.tag_year_summaries(apps, catalog.paid_app_revenue(apps))
+    stored = publish_checked(summaries, table_path(spark, "tag_year_revenue", warehouse), ["tagid", "year"])[0]
+    years = stored.where("year is not null")
+    return revenue_summaries.revenue_percentiles(years.unionByName(revenue_summaries.all_years(stored)))
+
+
 REVIEW_HISTOGRAM_SQL = with_ctes(LOADED_APPS_SQL, body="""
 SELECT g.bin::INTEGER AS bin, (g.bin * 500)::BIGINT AS lo, ((g.bin + 1) * 500)::BIGINT AS hi,
        coalesce(c.apps, 0)::BIGINT AS apps

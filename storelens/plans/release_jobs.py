@@ -52,6 +52,11 @@ def release_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.release_year_summary(loaded_apps(spark, data_dir))
 
 
+def publisher_release_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of releases per publisher, with gaps of at most 30 days."""
+    return releases.publisher_release_runs(loaded_apps(spark, data_dir), AS_OF)
+
+
 _RELEASED = """
 released AS (
   SELECT appid, CAST(release_date AS DATE) AS day FROM loaded_apps
@@ -87,3 +92,13 @@ SELECT year(release_date)::INTEGER AS year, count(*) AS apps, count(*) FILTER (W
        avg(price) FILTER (WHERE price > 0)::DOUBLE AS avg_paid_price,
        sum(total_reviews)::BIGINT AS store_reviews
 FROM loaded_apps GROUP BY 1""")
+
+
+PUBLISHER_RELEASE_RUNS_SQL = with_ctes(LOADED_APPS_SQL, _RELEASED, body="""
+SELECT publisher, min(day) AS first_day, max(day) AS last_day, count(*) AS releases
+FROM (SELECT *, sum(starts) OVER (PARTITION BY publisher ORDER BY day, appid) AS run
+      FROM (SELECT *, CASE WHEN day - lag(day) OVER (PARTITION BY publisher ORDER BY day, appid) <= 30 THEN 0 ELSE 1 END AS starts
+            FROM (SELECT DISTINCT a.appid, r.day, p.publisher
+                  FROM loaded_apps a JOIN released r USING (appid), unnest(a.publishers) AS p(publisher)
+                  WHERE p.publisher IS NOT NULL)))
+GROUP BY publisher, run""")

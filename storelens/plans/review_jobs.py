@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import loading, review_stats
+from storelens.operators import loading, review_stats, review_trends
 from storelens.plans.common import LOADED_APPS_SQL, LOADED_REVIEWS_SQL, loaded_apps, loaded_reviews, with_ctes
 from storelens.sources.landing import read_table
 
@@ -50,6 +50,16 @@ def review_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_stats.review_text_stats(loaded_reviews(spark, data_dir))
 
 
+def next_game_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which games reviewers go on to after each game."""
+    return review_trends.next_game_moves(loaded_reviews(spark, data_dir))
+
+
+def review_surge_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly reviews per game, with weeks of unusually many negative ones marked."""
+    return review_trends.review_surge_weeks(loaded_reviews(spark, data_dir))
+
+
 APP_REVIEW_SUMMARY_SQL = with_ctes(LOADED_REVIEWS_SQL, body="""
 SELECT appid, count(*) AS reviews, count(DISTINCT steamid) AS reviewers,
        count(*) FILTER (WHERE voted_up) AS positive,
@@ -101,3 +111,26 @@ SELECT appid, count(review) AS texts, avg(length(review))::DOUBLE AS avg_chars,
        max(length(review))::INTEGER AS max_chars,
        count(*) FILTER (WHERE length(review) > 8000) AS long_reviews
 FROM loaded_reviews GROUP BY appid""")
+
+NEXT_GAME_MOVES_SQL = with_ctes(LOADED_REVIEWS_SQL, body="""
+SELECT from_appid, to_appid, count(*) AS moves, count(*) / sum(count(*)) OVER (PARTITION BY from_appid) AS share,
+       median(seconds) / 86400 AS median_days
+FROM (SELECT appid AS from_appid, lead(appid) OVER w AS to_appid, epoch(lead(created) OVER w) - epoch(created) AS seconds
+      FROM (SELECT steamid, appid, min(timestamp_created) AS created FROM loaded_reviews
+            WHERE steamid <> 0 AND timestamp_created IS NOT NULL GROUP BY 1, 2)
+      WINDOW w AS (PARTITION BY steamid ORDER BY created, appid))
+WHERE to_appid IS NOT NULL
+GROUP BY 1, 2""")
+
+REVIEW_SURGE_WEEKS_SQL = with_ctes(LOADED_REVIEWS_SQL, """
+weekly AS (
+  SELECT appid, CAST(date_trunc('week', timestamp_created) AS DATE) AS week, count(*) AS reviews,
+         count(*) FILTER (NOT voted_up) AS negative
+  FROM loaded_reviews WHERE timestamp_created IS NOT NULL GROUP BY 1, 2
+),
+levels AS (
+  SELECT w.*, CASE WHEN w.week - (SELECT min(f.week) FROM weekly f WHERE f.appid = w.appid) >= 182 THEN
+           (SELECT coalesce(sum(b.negative), 0) FROM weekly b
+            WHERE b.appid = w.appid AND b.week < w.week AND b.week >= w.week - 182) / 26.0::DOUBLE END AS usual
+  FROM weekly w
+)""", body="SELECT *, coalesce(negative >= 5 AND negative > 3 * usual, false) AS surge FROM levels")

@@ -12,12 +12,14 @@ Two kinds of input are supported:
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from storelens.functions.columns import BLANKS
+from storelens.functions.columns import BLANKS, utc_wall_time
 
 LANDING_TABLES = ("tag_list", "app_list", "store_items", "review_records", "review_files")
 
@@ -28,6 +30,9 @@ TAG_LIST_SCHEMA = T.StructType([
     T.StructField("tag_pos", T.IntegerType()),
 ])
 
+# A tag as the catalogue file holds it; its place in the file is not part of it.
+RAW_TAG_SCHEMA = T.StructType(TAG_LIST_SCHEMA.fields[:2])
+
 SUMMARY_MAP = T.MapType(T.StringType(), T.StringType())
 
 STORE_ITEM_SCHEMA = T.StructType([
@@ -101,8 +106,7 @@ def scan_tags(spark: SparkSession, path: str) -> DataFrame:
     A file without a tag list gives no rows.
     """
     schema = T.StructType([T.StructField("response", T.StructType([
-        T.StructField("tags", T.ArrayType(T.StructType([
-            T.StructField("tagid", T.StringType()), T.StructField("name", T.StringType())])))]))])
+        T.StructField("tags", T.ArrayType(RAW_TAG_SCHEMA))]))])
     raw = spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
     return (raw.select(F.posexplode("response.tags").alias("tag_pos", "tag"))
             .select("tag.tagid", "tag.name", F.col("tag_pos").cast("int")))
@@ -119,7 +123,7 @@ def scan_store_items(spark: SparkSession, folder: str) -> DataFrame:
     raw = (spark.read.schema(schema)
            .json(folder, multiLine=True, pathGlobFilter="*.json", mode="FAILFAST")
            .select("response", F.col("_metadata.file_name").alias("batch_file"),
-                   F.col("_metadata.file_modification_time").alias("fetched_at")))
+                   utc_wall_time("_metadata.file_modification_time").alias("fetched_at")))
     items = raw.select("batch_file", "fetched_at",
                        F.posexplode("response.store_items").alias("item_pos", "item"))
     return items.select("item.*", "batch_file", F.col("item_pos").cast("int"), "fetched_at")
@@ -139,7 +143,7 @@ def scan_review_files(spark: SparkSession, folder: str) -> DataFrame:
     return raw.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_size").alias("size_bytes"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
+        utc_wall_time("_metadata.file_modification_time").alias("modified_at"),
         F.substring("value", F.greatest(F.lit(1), F.length(ended) + 1 - F.greatest(F.lit(200), last_line)),
                     F.length("value")).alias("tail"),
     )
@@ -164,6 +168,47 @@ def scan_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return raw.withColumn("rec_pos", pos.cast("int")).select(*ordered)
 
 
+def list_raw_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` and ``size_bytes`` of every ``*.json`` file in a folder, or of one file; contents aren't read.
+
+    Spark's scans pass over empty files, so the names come from the listing that a scan starts with.
+    """
+    files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.json")
+    names = spark.createDataFrame([(unquote(name.rsplit("/", 1)[-1]),) for name in files.inputFiles()], "file_name string")
+    sizes = files.select(F.col("_metadata.file_name").alias("file_name"), F.col("length").alias("size_bytes"))
+    return names.join(sizes, "file_name", "left").fillna(0, ["size_bytes"])
+
+
+def parse_raw_lists(spark: SparkSession, path: str, list_name: str, element: T.StructType) -> DataFrame:
+    """Elements of ``response.<list_name>`` in JSON files, bad files included.
+
+    Returns ``file_name``, ``bad``, ``place`` and ``element``. A file that isn't valid, or has no such
+    list, gives one row with ``bad`` set; an empty list gives one row without a place.
+    """
+    schema = T.StructType([T.StructField("response", T.StructType([T.StructField(list_name, T.ArrayType(element))])),
+                           T.StructField("_bad", T.StringType())])
+    raw = spark.read.schema(schema).json(path, multiLine=True, mode="PERMISSIVE", columnNameOfCorruptRecord="_bad", pathGlobFilter="*.json")
+    found = F.col(f"response.{list_name}")
+    bad = F.col("_bad").isNotNull() | found.isNull()
+    return raw.select(F.col("_metadata.file_name").alias("file_name"), bad.alias("bad"),
+                      F.posexplode_outer(F.when(~bad, found)).alias("place", "element"))
+
+
+def parse_raw_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the files ``<digits>.json``, with ``file_name``, ``rec_pos`` and ``bad``.
+
+    A record is bad if it doesn't parse or has no id; a truncated file gives at least one such
+    record. ``rec_pos`` grows through each file, but not by one.
+    """
+    schema = T.StructType([*REVIEW_RECORD_SCHEMA.fields, T.StructField("_bad", T.StringType())])
+    raw = spark.read.schema(schema).json(folder, multiLine=True, mode="PERMISSIVE", columnNameOfCorruptRecord="_bad",
+                                         pathGlobFilter="[0-9]*.json")
+    # A multi-line file is never split, so row ids keep the order of its records.
+    return raw.select(F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("rec_pos"),
+                      (F.col("_bad").isNotNull() | F.col("recommendationid").isNull()).alias("bad"),
+                      *REVIEW_RECORD_SCHEMA.names).where(F.col("file_name").rlike(r"^[0-9]+\.json$"))
+
+
 def scan_app_list_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten saved app-list pages (``response.apps``) into one row per listed app.
 

@@ -8,7 +8,8 @@ import os
 import pytest
 
 from storelens.operators import (
-    audit, distributions, graph, loading, merging, publishers, recommendations, releases, review_stats, sketches)
+    audit, distributions, graph, loading, merging, publishers, recommendations, releases, revenue_summaries, review_stats,
+    sketches)
 from storelens.plans import approx_jobs, store_jobs
 from storelens.session import warehouse_dir
 from storelens.sources import landing
@@ -36,17 +37,37 @@ def test_components_of_long_chains_take_few_rounds(spark):
     assert found == {**dict.fromkeys(chain, 0), 5000: 5000, 5001: 5000, 6000: 6000}
 
 
+def test_revenue_summaries_stay_within_one_percent(spark, scratch_dir):
+    # One group far larger than its sketch, a small one, and a game without a date.
+    apps = spark.range(30000).selectExpr(
+        "cast(id as int) as appid", "if(id = 7, null, make_timestamp_ntz(2020 + if(id < 5, 0, 1), 1, 1, 0, 0, 0)) as release_date",
+        "array(named_struct('tagid', 1, 'weight', 1), named_struct('tagid', 1, 'weight', 2), named_struct('tagid', cast(null as int), 'weight', 1)) as tagids")
+    paid = spark.range(30000).selectExpr("cast(id as int) as appid", "cast((id * 7919) % 30000 as decimal(27,3)) as revenue_estimate")
+    stored = revenue_summaries.tag_year_summaries(apps, paid)
+    exact = {i: (i * 7919) % 30000 for i in range(30000)}
+    groups = {2020: range(5), 2021: [i for i in exact if i >= 5 and i != 7], None: exact}
+    found = revenue_summaries.revenue_percentiles(stored.where("year is not null").unionByName(revenue_summaries.all_years(stored))).collect()
+    assert len(found) == 33
+    for row in found:
+        values = sorted(exact[i] for i in groups[row.year])
+        n, at = len(values), (len(values) - 1) * row.percent / 100
+        slack = 0 if row.percent in (0, 100) else 0.01 * n
+        assert row.apps == n and values[max(0, int(at - slack))] <= row.revenue <= values[min(n - 1, -int(-(at + slack) // 1))]
+
+
 def test_global_ranks_keep_wide_rows(spark):
     # Wide rows and small target partitions, so that partitions are merged by size.
-    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "20k")
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         wide = spark.range(4000).selectExpr("(id * 37) % 4000 as id", "sha2(string(id), 512) as text").repartition(7)
         ranked = distributions.global_rank(wide, ["id"], "place")
         assert ranked.where("id = place").count() == 4000
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def test_long_cursor_and_trailing_blanks(spark, scratch_dir):

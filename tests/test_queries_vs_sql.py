@@ -45,6 +45,7 @@ CASES = [
     (similarity_jobs, "reviewer_recommendations"),
     (stream_jobs, "stream_daily_review_volume"),
     (similarity_jobs, "publisher_pair_overlap"), (catalog_views, "sql_catalogue_similar_games"),
+    (release_jobs, "publisher_release_runs"), (review_jobs, "next_game_moves"), (review_jobs, "review_surge_weeks"),
 ]
 
 # Jobs whose result equals another job's statement.
@@ -74,7 +75,8 @@ def test_streams_end_state(spark, sf001, name):
     (review_jobs, "app_review_summary"), (audit_jobs, "review_load_rejects"),
     (audit_jobs, "duplicate_review_ids"), (store_jobs, "load_apps"), (store_jobs, "load_reviews"),
     (similarity_jobs, "games_map_edges"), (similarity_jobs, "reviewer_recommendations"),
-    (store_jobs, "refresh_store_database"),
+    (store_jobs, "refresh_store_database"), (release_jobs, "publisher_release_runs"),
+    (review_jobs, "next_game_moves"), (review_jobs, "review_surge_weeks"),
 ], ids=lambda v: v if isinstance(v, str) else "")
 def test_odd_rows(spark, odd, module, name):
     """The copy of the tables with NULLs, repeated rows and repeated keys."""
