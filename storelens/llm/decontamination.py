@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storelens.session import save_round
 from storelens.llm.text_batches import steps
 
 WINDOW_WORDS = 10
@@ -160,8 +161,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
     found = docs.select(F.col(id_column), F.col(text_column).alias("text"), F.lit(0).cast("long").alias("n_words"),
                         F.expr(f"cast(array() as {MATCHES})").alias("passages"),
                         F.expr("cast(array() as array<string>)").alias("item_ids"))
-    for shared in benchmark_blocks(benchmark, item_id_column, item_text_column, window_words, block_chars):
-        found = found.mapInArrow(scan(shared), schema)
+    # What a block found is written before the next one, so that no task holds two of them.
+    for n, shared in enumerate(benchmark_blocks(benchmark, item_id_column, item_text_column, window_words, block_chars)):
+        found = (save_round(found) if n else found).mapInArrow(scan(shared), schema)
     return found.drop("text")
 
 
@@ -187,8 +189,8 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_column
                     yield batch.filter(pa.array(~dirty))
         return run
 
-    for shared in benchmark_blocks(benchmark, item_id_column, item_text_column, window_words, block_chars):
-        docs = docs.mapInArrow(clean(shared), docs.schema)
+    for n, shared in enumerate(benchmark_blocks(benchmark, item_id_column, item_text_column, window_words, block_chars)):
+        docs = (save_round(docs) if n else docs).mapInArrow(clean(shared), docs.schema)
     return docs
 
 

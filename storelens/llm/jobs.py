@@ -79,7 +79,7 @@ def graded_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", grade.alias("grade"))
     graded = quality_classifier.grade_documents(docs, quality_classifier.train(docs, labels), least_grade=2)
     return graded.select("doc_id", "expected_grade", F.col("p_tail").alias("p_good"),
-                         (F.col("p_tail") >= LEAST_TOP_PROBABILITY).alias("kept"))
+                         F.coalesce(F.col("p_tail") >= LEAST_TOP_PROBABILITY, F.lit(True)).alias("kept"))
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -119,6 +121,23 @@ class Normalizer:
         self.first, self.after = first + self.first[done:], after + self.after[done:]
 
 
+class Covered:
+    """Tells whether a range lies within one of many others, or touches one of them."""
+
+    def __init__(self, ranges: list[tuple[int, int]]) -> None:
+        ranges = sorted(ranges)
+        self.firsts = [a for a, _ in ranges]
+        self.furthest = list(accumulate((b for _, b in ranges), max))
+
+    def contains(self, first: int, after: int) -> bool:
+        at = bisect_right(self.firsts, first)
+        return at > 0 and self.furthest[at - 1] >= after
+
+    def touches(self, first: int, after: int) -> bool:
+        at = bisect_left(self.firsts, after)
+        return at > 0 and self.furthest[at - 1] > first
+
+
 def find_disguised(text: str, table: dict[int, str]) -> list[Span]:
     """Personal data that shows once look-alikes, spelled digits and masked signs are plain.
 
@@ -134,9 +153,10 @@ def find_disguised(text: str, table: dict[int, str]) -> list[Span]:
                 if match[name]:
                     edits += [(match.start(name) + m.start(), match.start(name) + m.end(), ".") for m in DOT.finditer(match[name])]
             edits.append((match.end("user"), match.start("host" if match["host"] else "plain"), "@"))
+    masked = Covered([(a, b) for a, b, _ in edits])
     for match in SPELLED_RUN.finditer(folded) if SPELLED_HINT.search(lowered) else ():
         parts = [SPELLED.get(p.lower(), "+" if p.lower() == "plus" else p) for p in SPELLED_PART.findall(match[0])]
-        if any(p.isalpha() for p in match[0]) and not any(a < match.end() and b > match.start() for a, b, _ in edits):
+        if any(p.isalpha() for p in match[0]) and not masked.touches(*match.span()):
             begin = match.start()
             for part, piece in zip(parts, SPELLED_PART.finditer(match[0])):
                 end = match.start() + piece.end()
@@ -178,7 +198,8 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
                         table[ord(char)] = plain
                 found = find_plain(text)
                 disguised = find_disguised(text, table if any(ord(c) in table for c in odd) else {})
-                more = [s for s in disguised if not any(a <= s[0] and s[1] <= b for a, b, _ in found)]
+                plainly = Covered([(a, b) for a, b, _ in found]) if disguised else None
+                more = [s for s in disguised if not plainly.contains(s[0], s[1])]
                 base.append(found)
                 every.append(sorted({*found, *more}, key=lambda s: (s[0], s[2])))
             yield pa.RecordBatch.from_arrays([batch.column(0), column(base), column(every)], names=schema.names)

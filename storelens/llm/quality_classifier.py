@@ -122,11 +122,11 @@ class GradeModel:
 
 
 def train(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id", grade_column: str = "grade",
-          text_column: str = "text", sample_documents: int = SAMPLE_DOCUMENTS) -> GradeModel:
+          text_column: str = "text", sample_documents: int = SAMPLE_DOCUMENTS) -> GradeModel | None:
     """Fit the model on about ``sample_documents`` rated texts, chosen by a hash of their ids.
 
     ``ratings`` has an id and a grade, a whole number from 0; rows without a grade are left out. Only
-    the sample's ids and grades are broadcast.
+    the sample's ids and grades are broadcast. Without any graded text there is no model.
     """
     ratings = ratings.where(F.col(grade_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(grade_column).cast("long").alias("grade"))
     share = min(1.0, sample_documents / max(1, ratings.count()))
@@ -145,18 +145,21 @@ def train(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id", grade_
 
     table = chosen.mapInArrow(run, "grade long, buckets array<int>").toArrow()
     if not table.num_rows:
-        raise ValueError("no text has a grade")
+        return None
     buckets = table.column("buckets").combine_chunks()
     counts = np.diff(buckets.offsets.to_numpy())
     return GradeModel.fit(buckets.flatten().to_numpy().astype(np.int64), counts, table.column("grade").to_numpy())
 
 
-def grade_documents(docs: DataFrame, model: GradeModel, least_grade: int, id_column: str = "doc_id",
+def grade_documents(docs: DataFrame, model: GradeModel | None, least_grade: int, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """Expected grade of every text (``expected_grade``) and the probability of ``least_grade`` or more (``p_tail``).
 
     A NULL or empty text has no features and gets what the thresholds alone say. Repeated rows stay repeated.
+    Grades above all known ones have probability 0; without a model both columns are NULL.
     """
+    if model is None:
+        return docs.select(id_column, F.lit(None).cast("double").alias("expected_grade"), F.lit(None).cast("double").alias("p_tail"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = T.StructType([docs.schema[id_column], *T._parse_datatype_string("expected_grade double, p_tail double").fields])
 
@@ -165,6 +168,6 @@ def grade_documents(docs: DataFrame, model: GradeModel, least_grade: int, id_col
         for batch in steps(batches, "text"):
             tails = shared.value.tails(*features.of(batch.column(1).to_pylist()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(tails.sum(axis=1)), pa.array(tails[:, least_grade - 1])], names=schema.names)
+                [batch.column(0), pa.array(tails.sum(axis=1)), pa.array(tails[:, least_grade - 1] if least_grade <= tails.shape[1] else np.zeros(len(tails)))], names=schema.names)
 
     return docs.select(F.col(id_column), F.col(text_column).alias("text")).mapInArrow(run, schema)

@@ -49,6 +49,14 @@ def repeated_line_numbers(docs: DataFrame, id_column: str, text_column: str,
             .groupBy("id", "version").agg(F.collect_set("line").alias("repeated")))
 
 
+def _line_flags(numbers: Column) -> Column:
+    """An array that holds true at each of the given places, up to the last, so that a line finds its own at once."""
+    def flags(ordered: Column) -> Column:
+        return F.flatten(F.transform(ordered, lambda at, i: F.concat(
+            F.array_repeat(F.lit(False), at - F.coalesce(F.get(ordered, i - 1), F.lit(-1)) - 1), F.array(F.lit(True)))))
+    return F.element_at(F.transform(F.array(F.sort_array(numbers)), flags), 1)
+
+
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                           length_column: str | None = None, window_lines: int = WINDOW_LINES) -> DataFrame:
     """Texts without the lines that an earlier passage already holds.
@@ -59,12 +67,13 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     text count as one document and are all kept alike; a NULL id comes before all others.
     """
     names = [f"`{c}`" for c in docs.columns]
-    repeated = repeated_line_numbers(docs, id_column, text_column, window_lines)
+    repeated = repeated_line_numbers(docs, id_column, text_column, window_lines) \
+        .select("id", "version", _line_flags(F.col("repeated")).alias("repeated"))
     keyed = docs.select(F.struct(*names).alias("document"), F.col(id_column).alias("own_id"),
                         F.xxhash64(text_column).alias("own_version"))
     joined = keyed.join(repeated, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_version") == F.col("version")), "left")
     kept = F.array_join(F.filter(F.split(F.col(f"document.{text_column}"), "\n"),
-                                 lambda line, i: ~F.array_contains(F.col("repeated"), i)), "\n")
+                                 lambda line, i: ~F.coalesce(F.get(F.col("repeated"), i), F.lit(False))), "\n")
     text = F.when(F.col("repeated").isNull(), F.col(f"document.{text_column}")).otherwise(kept)
     out = joined.select("document", text.alias("shortened"), F.col("repeated").isNotNull().alias("changed"))
     columns = []

@@ -26,6 +26,9 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 WINDOW = 20
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
+# Texts are scanned in parts, which keeps the work in proportion to their length. A part ends after a line
+# break, or after a single space that doesn't stand beside a sign of assignment: no match goes across these.
+PART = r"(?s).{1,4000}(?:.*?(?:\n|(?<![\x20:=])\x20(?![\x20:=])|\z))"
 # Character classes of candidates, tried in order, and the bits per character that make a secret.
 # Long words and paths of one case reach 3.6 bits in ordinary texts, so random letters count from 3.7.
 CLASSES: tuple[tuple[str, float], ...] = (
@@ -113,6 +116,18 @@ def _outside(run: Column, spans: Column) -> Column:
         run["first"].alias("first"), run["found"].alias("found")))).otherwise(pieces(touching)))
 
 
+def _scan(text: Column) -> Column:
+    """The pattern matches of a text (``base``), and all its spans (``every``)."""
+    assigned = F.filter(_found(text, ASSIGN), lambda m: F.length(F.regexp_extract(m["found"], ASSIGN, 1)) >= ASSIGN_LENGTH)
+    matches = F.sort_array(F.concat(_spans(assigned, "assign"), _spans(_found(text, ACCESS), "access"), _spans(_found(text, HEX), "hex")))
+
+    def with_candidates(base: Column) -> Column:
+        candidates = F.flatten(F.transform(_found(text, CANDIDATE), lambda m: _outside(m, base)))
+        more = _spans(F.filter(candidates, lambda m: _is_secret(m["found"])), "entropy")
+        return F.struct(base.alias("base"), F.sort_array(F.concat(base, more)).alias("every"))
+    return _with(matches, with_candidates)
+
+
 def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Add ``base_secrets`` and ``secrets`` in place of the text.
 
@@ -121,13 +136,14 @@ def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     them. NULL and empty texts have none. Columns of these names are replaced.
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (text_column, "base_secrets", "secrets")]
-    text = F.col("_text")
-    found = docs.select(F.struct(*others).alias("_row"), F.coalesce(F.col(text_column), F.lit("")).alias("_text"))
-    assigned = F.filter(_found(text, ASSIGN), lambda m: F.length(F.regexp_extract(m["found"], ASSIGN, 1)) >= ASSIGN_LENGTH)
-    found = found.select("_row", "_text", F.sort_array(F.concat(
-        _spans(assigned, "assign"), _spans(_found(text, ACCESS), "access"), _spans(_found(text, HEX), "hex"))).alias("_base"))
-    candidates = F.flatten(F.transform(_found(text, CANDIDATE), lambda m: _outside(m, F.col("_base"))))
-    more = _spans(F.filter(candidates, lambda m: _is_secret(m["found"])), "entropy")
-    return found.select("_row.*", F.col("_base").alias("base_secrets"),
-                        F.sort_array(F.concat(F.col("_base"), more)).alias("secrets"))
-
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    parts = docs.select(F.struct(*others).alias("_row"), F.transform(F.regexp_extract_all(text, F.lit(PART), F.lit(0)), lambda part: F.struct(
+        F.length(part).alias("size"), _scan(part).alias("spans"))).alias("_parts"))
+    sizes = F.aggregate("_parts", F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<int>)").alias("all")), lambda done, part: F.struct(
+        (done["at"] + part["size"]).alias("at"), F.concat(done["all"], F.array(done["at"])).alias("all")), lambda done: done["all"])
+    placed = parts.withColumn("_begins", sizes)
+
+    def moved(name: str) -> Column:
+        return F.flatten(F.zip_with("_parts", "_begins", lambda part, begin: F.transform(part["spans"][name], lambda s: F.struct(
+            (s["first"] + begin).alias("first"), s["kind"].alias("kind"), (s["after"] + begin).alias("after")))))
+    return placed.select("_row.*", moved("base").alias("base_secrets"), moved("every").alias("secrets"))

@@ -200,18 +200,26 @@ def _crc32(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
 
-def _id_counts(tokens: DataFrame) -> DataFrame:
+def add_counts(total: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """The sum of two arrays of counts, the shorter one continued by zeros."""
+    longer, shorter = (total, more) if len(total) >= len(more) else (more, total)
+    longer = longer.copy()
+    longer[:len(shorter)] += shorter
+    return longer
+
+
+def _id_counts(encoded: DataFrame) -> DataFrame:
+    """How often every id occurs, from the counts that each encoding task left."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for packed in batch.column(0):
-                found = np.bincount(np.frombuffer(zstandard.decompress(packed.as_py()), "<u4"), minlength=len(total))
-                found[:len(total)] += total
-                total = found
+                total = add_counts(total, np.frombuffer(zstandard.decompress(packed.as_py()), "<i8"))
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], names=["id", "n"])
 
-    return tokens.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    left = encoded.where("counts is not null").select("counts")
+    return left.mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, id_column: str = "doc_id",
@@ -228,14 +236,19 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, id_colu
     id_field = T.StructField("doc_id", docs.schema[id_column].dataType)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = TextEncoder(definition.value), zstandard.ZstdCompressor(level=1)
+        encoder, packer, total = TextEncoder(definition.value), zstandard.ZstdCompressor(level=1), np.zeros(0, np.int64)
         for batch in steps(batches, "text"):
             ids, counts = encoder.encode(batch.column(1).to_pylist())
             parts = np.split(ids.astype("<u4"), np.cumsum(counts)[:-1])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([packer.compress(p.tobytes()) for p in parts], pa.binary())],
-                                             names=["doc_id", "ids"])
-
-    schema = T.StructType([id_field, T.StructField("ids", T.BinaryType())])
+            total = add_counts(total, np.bincount(ids))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([packer.compress(p.tobytes()) for p in parts], pa.binary()),
+                                              pa.nulls(len(parts), pa.binary())], names=schema.names)
+        # The last row of a task has no document, but the counts of all its ids.
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, id_type), pa.nulls(1, pa.binary()), pa.array([packer.compress(total.tobytes())])],
+                                         names=schema.names)
+
+    schema = T.StructType([id_field, T.StructField("ids", T.BinaryType()), T.StructField("counts", T.BinaryType())])
+    id_type = to_arrow_schema(T.StructType([id_field])).field(0).type
     docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(encode, schema) \
         .write.option("compression", "none").parquet(f"{folder}/encoded")
     encoded = spark.read.parquet(f"{folder}/encoded")
@@ -277,7 +290,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, id_colu
         T.StructField("doc_ids", T.ArrayType(id_field.dataType)), T.StructField("lengths", T.ArrayType(T.LongType())),
         *T._parse_datatype_string("blocks array<struct<begin: long, n: long, crc32: long>>, states binary, words binary").fields])
     arrow_schema = to_arrow_schema(rows)
-    encoded.orderBy("doc_id", "ids").mapInArrow(pack, rows).write.option("compression", "none").parquet(f"{folder}/tokens")
+    # Only document ids are sampled for the ranges; equal ones share a partition.
+    texts = encoded.where("counts is null").select("doc_id", "ids")
+    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    ordered.mapInArrow(pack, rows).write.option("compression", "none").parquet(f"{folder}/tokens")
 
 
 def read_token_files(spark: SparkSession, folder: str, digest: bool = False) -> DataFrame:
