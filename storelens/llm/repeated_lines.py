@@ -37,8 +37,9 @@ def line_windows(text: Column, window_lines: int = WINDOW_LINES) -> Column:
 def repeated_line_numbers(docs: DataFrame, id_column: str, text_column: str,
                           window_lines: int = WINDOW_LINES) -> DataFrame:
     """``id``, ``version`` (hash of the text) and ``repeated``, the line numbers that have an earlier copy."""
+    # The text is hashed once, not again for each of its windows.
     keyed = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"),
-                        F.explode(line_windows(F.col(text_column), window_lines)).alias("w"))
+                        line_windows(F.col(text_column), window_lines).alias("windows")).select("id", "version", F.explode("windows").alias("w"))
     place = F.struct("id", "version", F.element_at("w.lines", 1).alias("line"))
     windows = keyed.select(F.col("w.digest").alias("digest"), place.alias("place"), "w.lines")
     # Smallest and largest place need one value per task and window, however often a passage occurs.
