@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import loading, review_stats, review_trends
-from storelens.plans.common import LOADED_APPS_SQL, LOADED_REVIEWS_SQL, loaded_apps, loaded_reviews, with_ctes
+from storelens.operators import coordination, loading, profiles, review_stats, review_trends, review_words
+from storelens.plans.common import (
+    LOADED_APPS_SQL, LOADED_REVIEWS_SQL, LOADED_TAGS_SQL, PAIR_TABLE_CTES, loaded_apps, loaded_reviews, loaded_tags, with_ctes)
 from storelens.sources.landing import read_table
+from storelens.sources.tables import publish_checked, table_path
 
 
 def app_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +62,23 @@ def review_surge_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_trends.review_surge_weeks(loaded_reviews(spark, data_dir))
 
 
+def coordinated_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of reviewers who reviewed two or more of the same games within a day of each other."""
+    return coordination.coordinated_reviewers(loaded_reviews(spark, data_dir))
+
+
+def app_distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words typical of each game's reviews and rare in those of other games."""
+    return review_words.distinctive_words(loaded_reviews(spark, data_dir))
+
+
+def publish_game_profiles(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Write the ``game_profiles`` table: one wide row per game for dashboards. A rerun replaces it."""
+    rows = profiles.game_profiles(loaded_apps(spark, data_dir), loaded_tags(spark, data_dir), loaded_reviews(spark, data_dir),
+                                  read_table(spark, data_dir, "review_languages"))
+    return publish_checked(rows, table_path(spark, "game_profiles", warehouse), ["appid"])[0]
+
+
 APP_REVIEW_SUMMARY_SQL = with_ctes(LOADED_REVIEWS_SQL, body="""
 SELECT appid, count(*) AS reviews, count(DISTINCT steamid) AS reviewers,
        count(*) FILTER (WHERE voted_up) AS positive,
@@ -134,3 +153,53 @@ levels AS (
             WHERE b.appid = w.appid AND b.week < w.week AND b.week >= w.week - 182) / 26.0::DOUBLE END AS usual
   FROM weekly w
 )""", body="SELECT *, coalesce(negative >= 5 AND negative > 3 * usual, false) AS surge FROM levels")
+
+COORDINATED_REVIEWERS_SQL = with_ctes(LOADED_REVIEWS_SQL, """
+firsts AS (
+  SELECT steamid, appid, epoch(timestamp_created) AS at, voted_up FROM loaded_reviews
+  WHERE steamid <> 0 AND timestamp_created IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY steamid, appid ORDER BY timestamp_created, recommendationid) = 1
+)""", body="""
+SELECT a.steamid AS steamid1, b.steamid AS steamid2, count(*) AS apps, count(*) FILTER (a.voted_up = b.voted_up) AS agreeing
+FROM firsts a JOIN firsts b ON a.appid = b.appid AND a.steamid < b.steamid AND abs(a.at - b.at) <= 86400
+GROUP BY 1, 2 HAVING count(*) > 1""")
+
+APP_DISTINCTIVE_WORDS_SQL = with_ctes(LOADED_REVIEWS_SQL, r"""
+used AS (
+  SELECT appid, word, count(*) AS reviews
+  FROM (SELECT appid, unnest(list_distinct(regexp_extract_all(lower(review), '[\p{L}\p{M}]+'))) AS word FROM loaded_reviews)
+  GROUP BY 1, 2
+),
+scored AS (
+  SELECT u.appid, word, reviews,
+         round(reviews / n * ln((SELECT count(DISTINCT appid) FROM loaded_reviews) / count(*) OVER (PARTITION BY word)), 9) AS score
+  FROM used u JOIN (SELECT appid, count(*) AS n FROM loaded_reviews GROUP BY 1) s ON s.appid = u.appid
+)""", body="""
+SELECT appid, row_number() OVER (PARTITION BY appid ORDER BY score DESC, word)::INTEGER AS rank, word, reviews, score
+FROM scored WHERE reviews >= 3 AND score > 0
+QUALIFY rank <= 10""")
+
+PUBLISH_GAME_PROFILES_SQL = with_ctes(LOADED_APPS_SQL, LOADED_TAGS_SQL, LOADED_REVIEWS_SQL, PAIR_TABLE_CTES, """
+top_tags AS (
+  SELECT appid, tagname AS top_tag
+  FROM (SELECT appid, unnest(tags) AS tag FROM loaded_apps) a JOIN loaded_tags t ON t.tagid = a.tag.tagid
+  QUALIFY row_number() OVER (PARTITION BY appid ORDER BY a.tag.weight DESC NULLS LAST, t.tagid) = 1
+),
+totals AS (
+  SELECT appid, count(*) AS reviews, count(DISTINCT steamid) AS reviewers, count(*) FILTER (voted_up) / count(*) AS positive_share
+  FROM loaded_reviews GROUP BY 1
+),
+main AS (
+  SELECT appid, language AS main_language FROM loaded_reviews JOIN review_languages USING (recommendationid)
+  WHERE language IS NOT NULL GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY appid ORDER BY count(*) DESC, language) = 1
+),
+nearest AS (
+  SELECT appid, other AS similar_appid, jaccard
+  FROM (SELECT appid1 AS appid, appid2 AS other, jaccard FROM similarity UNION ALL SELECT appid2, appid1, jaccard FROM similarity)
+  QUALIFY row_number() OVER (PARTITION BY appid ORDER BY jaccard DESC, other) = 1
+)""", body="""
+SELECT appid, name, price, price * CAST(total_reviews AS DECIMAL(10,0)) * 24.5 AS revenue_estimate, top_tag,
+       coalesce(reviews, 0) AS reviews, coalesce(reviewers, 0) AS reviewers, positive_share, main_language, similar_appid, jaccard
+FROM loaded_apps LEFT JOIN top_tags USING (appid) LEFT JOIN totals USING (appid)
+LEFT JOIN main USING (appid) LEFT JOIN nearest USING (appid)""")

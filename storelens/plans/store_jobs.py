@@ -27,6 +27,9 @@ APPS_SPLIT = dt.datetime(2026, 11, 12)
 REVIEWS_SPLIT = dt.datetime(2026, 12, 5)
 TAGS_SPLIT_POS = 300
 
+# Table with the ids of reviews that were removed on request.
+ERASED = "erased_reviews"
+
 APP_LIST_SCHEMA = "appid bigint, name string, last_modified bigint, price_change_number bigint"
 
 
@@ -42,8 +45,15 @@ def publish_apps(apps: DataFrame, warehouse: str | None = None) -> tuple[DataFra
     return publish_checked(apps, table_path(apps.sparkSession, "apps", warehouse), ["appid"])
 
 
+def without_erased(reviews: DataFrame, warehouse: str | None = None) -> DataFrame:
+    """Leave out reviews that were removed from this warehouse on request."""
+    erased = read_published(reviews.sparkSession, table_path(reviews.sparkSession, ERASED, warehouse))
+    return reviews if erased is None else reviews.join(erased, "recommendationid", "left_anti").select(*reviews.columns)
+
+
 def publish_reviews(reviews: DataFrame, warehouse: str | None = None) -> tuple[DataFrame, int]:
-    return publish_checked(reviews, table_path(reviews.sparkSession, "reviews", warehouse), ["recommendationid"])
+    path = table_path(reviews.sparkSession, "reviews", warehouse)
+    return publish_checked(without_erased(reviews, warehouse), path, ["recommendationid"])
 
 
 def publish_pairs(reviews: DataFrame, warehouse: str | None = None) -> tuple[DataFrame, int]:
@@ -71,7 +81,7 @@ def load_reviews(spark: SparkSession, data_dir: str, warehouse: str | None = Non
 def publish_shared_reviewers(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build the pair table from the loaded reviews and publish it through a checked stage."""
     reviews = loading.load_reviews(read_table(spark, data_dir, "review_records"))
-    return publish_pairs(reviews, warehouse)[0]
+    return publish_pairs(without_erased(reviews, warehouse), warehouse)[0]
 
 
 def build_store_database(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -52,10 +52,11 @@ def read_published(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(f"{path.rstrip('/')}/{max(versions)}") if versions else None
 
 
-def publish_checked(df: DataFrame, path: str, keys: list[str]) -> tuple[DataFrame, int]:
-    """Write ``df`` as a new version of the table at ``path`` and make it current if its keys are unique.
+def write_version(df: DataFrame, path: str, keys: list[str]) -> tuple[DataFrame, int, str]:
+    """Write ``df`` as a new version of the table at ``path`` and check that its keys are unique.
 
-    ``df`` may read the table itself. Returns the new version and its row count.
+    ``df`` may read the table itself. Returns the new version, its row count and its folder. Readers don't
+    see it before ``make_current``.
     """
     spark = df.sparkSession
     version = f"{path.rstrip('/')}/v{time.time_ns():020d}-{run_id()}"
@@ -70,8 +71,22 @@ def publish_checked(df: DataFrame, path: str, keys: list[str]) -> tuple[DataFram
             raise PublishCheckError(f"keys {keys} are not unique in the new version", version)
     else:
         rows = published.count()
+    return published, rows, version
+
+
+def make_current(spark: SparkSession, version: str) -> None:
+    """Let readers of a table see the checked version in this folder."""
     marker, files = _file_system(spark, f"{version}/{CHECKED}")
     files.create(marker).close()
+
+
+def publish_checked(df: DataFrame, path: str, keys: list[str]) -> tuple[DataFrame, int]:
+    """Write ``df`` as a new version of the table at ``path`` and make it current if its keys are unique.
+
+    ``df`` may read the table itself. Returns the new version and its row count.
+    """
+    published, rows, version = write_version(df, path, keys)
+    make_current(df.sparkSession, version)
     return published, rows
 
 

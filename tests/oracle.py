@@ -15,7 +15,7 @@ from storelens.sources.landing import LANDING_TABLES
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in LANDING_TABLES:
+    for name in (*LANDING_TABLES, "review_languages"):
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -6,7 +6,7 @@ import pytest
 
 from oracle import assert_same_rows
 from storelens.plans import (
-    audit_jobs, catalog_jobs, catalog_views, distribution_jobs, release_jobs, review_jobs, similarity_jobs, store_jobs)
+    audit_jobs, catalog_jobs, catalog_views, distribution_jobs, exploration, release_jobs, review_jobs, similarity_jobs, store_jobs)
 from storelens.streaming import jobs as stream_jobs
 
 CASES = [
@@ -46,6 +46,8 @@ CASES = [
     (stream_jobs, "stream_daily_review_volume"),
     (similarity_jobs, "publisher_pair_overlap"), (catalog_views, "sql_catalogue_similar_games"),
     (release_jobs, "publisher_release_runs"), (review_jobs, "next_game_moves"), (review_jobs, "review_surge_weeks"),
+    (review_jobs, "coordinated_reviewers"), (review_jobs, "app_distinctive_words"), (review_jobs, "publish_game_profiles"),
+    (exploration, "build_exploration_data"),
 ]
 
 # Jobs whose result equals another job's statement.
@@ -77,6 +79,8 @@ def test_streams_end_state(spark, sf001, name):
     (similarity_jobs, "games_map_edges"), (similarity_jobs, "reviewer_recommendations"),
     (store_jobs, "refresh_store_database"), (release_jobs, "publisher_release_runs"),
     (review_jobs, "next_game_moves"), (review_jobs, "review_surge_weeks"),
+    (review_jobs, "coordinated_reviewers"), (review_jobs, "app_distinctive_words"), (review_jobs, "publish_game_profiles"),
+    (exploration, "build_exploration_data"),
 ], ids=lambda v: v if isinstance(v, str) else "")
 def test_odd_rows(spark, odd, module, name):
     """The copy of the tables with NULLs, repeated rows and repeated keys."""
