@@ -31,6 +31,16 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+# Most rows in one file of a round, and the fewest files.
+ROWS_PER_FILE = 500_000
+LEAST_FILES = 8
+
+
+def _files(df: DataFrame) -> int:
+    """Files for a table of this many rows that every round reads; many tiny ones would cost more than the round."""
+    return min(_partitions(df), LEAST_FILES + df.count() // ROWS_PER_FILE)
+
+
 class NotConvergedError(RuntimeError):
     """An iteration reached its round limit before its result was final."""
 
@@ -45,12 +55,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_column: str =
     the rounds grow with the logarithm of the longest chain. It stops when no
     pointer changes, and raises ``NotConvergedError`` after ``max_rounds``.
     """
-    parts = _partitions(vertices)
     links = save_round(edges.select(F.col("source").alias("src"), F.col("target").alias("dst"))
                         .unionByName(edges.select(F.col("target").alias("src"), F.col("source").alias("dst")))
-                        .repartition(parts, "src"))
+                        .coalesce(_files(edges)))
     own = F.col(id_column)
-    state = save_round(vertices.select(own.alias("id"), own.alias("parent"), own.alias("above")).repartition(parts, "id"))
+    state = save_round(vertices.select(own.alias("id"), own.alias("parent"), own.alias("above")))
+    files = _files(state)
     for _ in range(max_rounds):
         learned = links.join(state.select(F.col("id").alias("src"), "above"), "src").groupBy(F.col("dst").alias("id")) \
             .agg(F.min("above").alias("offer"))
@@ -63,7 +73,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_column: str =
             F.min("parent").alias("parent"), F.max("old").alias("old"), F.max("old_above").alias("old_above"))
         above = moved.select(F.col("id").alias("parent"), F.col("parent").alias("above"))
         state = save_round(moved.join(above, "parent").select(
-            "id", "parent", "above", ((F.col("parent") != F.col("old")) | (F.col("above") != F.col("old_above"))).alias("changed")))
+            "id", "parent", "above", ((F.col("parent") != F.col("old")) | (F.col("above") != F.col("old_above"))).alias("changed"))
+                           .coalesce(files))
         if state.where("changed").isEmpty():
             return state.select(F.col("id").alias(id_column), F.col("parent").alias("component"))
     raise NotConvergedError(f"components still change after {max_rounds} rounds")
