@@ -29,7 +29,8 @@ from pyspark.sql import types as T
 from storelens.llm.text_batches import MAX_WORDS, WordNumbers, ranges, steps
 
 SPACE = "▁"
-# Longer words, and words after several spaces, where equal merges tie, are merged pair by pair.
+# Longer words are cut where no merge can cross. Units that stay longer, and words after several spaces, where equal
+# merges tie, are merged pair by pair.
 MAX_RELAXED = 200
 # Words whose suffixes are sorted together: few enough that their edges stay in a processor's cache.
 WORDS_AT_ONCE = 12_000
@@ -179,6 +180,8 @@ class Encoder:
         alphabet = sorted({c for piece in model.ids for c in piece})
         self.char_codes = np.ones(0x110000, np.uint16)
         self.char_codes[[ord(c) for c in alphabet]] = np.arange(2, len(alphabet) + 2)
+        places = {c: n for n, c in enumerate(alphabet, 2)}
+        self.neighbours = np.array(sorted({places[a] << 16 | places[b] for p in model.scores for a, b in zip(p, p[1:])}), np.int64)
         pieces = [p for p in model.ids if len(p) > 1 or model.ids[p] < model.size]
         self.piece_ids = np.array([model.ids[p] for p in pieces], np.int64)
         self.piece_lengths = np.array([len(p) for p in pieces], np.int64)
@@ -219,29 +222,45 @@ class Encoder:
         """Encode words not met before and append them to the tables."""
         if not words:
             return
-        found: list[list[int] | None] = [None] * len(words)
-        plain = []
+        units: list[str] = []
+        owners: list[int] = []
+        merged: dict[int, list[int]] = {}
         for row, word in enumerate(words):
-            if word.startswith(" ") or len(word) > MAX_RELAXED:
-                parts, _ = merge_pairs(SPACE + word.replace(" ", SPACE), self.model.scores)
-                found[row] = [i for part in parts for i in self._part_ids(part)]
-            else:
-                plain.append(row)
-        relaxed = [self._relax([SPACE + words[row] for row in plain[i:i + WORDS_AT_ONCE]])
+            text = SPACE + word.replace(" ", SPACE)
+            for unit in [text] if len(text) <= MAX_RELAXED else self._cut(text):
+                if unit.startswith(SPACE + SPACE) or len(unit) > MAX_RELAXED:
+                    merged[len(units)] = [i for part in merge_pairs(unit, self.model.scores)[0] for i in self._part_ids(part)]
+                units.append(unit)
+                owners.append(row)
+        plain = [n for n in range(len(units)) if n not in merged]
+        relaxed = [self._relax([units[n] for n in plain[i:i + WORDS_AT_ONCE]])
                    for i in range(0, max(1, len(plain)), WORDS_AT_ONCE)]
         ids, counts = (np.concatenate(part) for part in zip(*relaxed))
-        all_counts = np.array([0 if f is None else len(f) for f in found], np.int64)
-        all_counts[plain] = counts
+        unit_counts = np.array([len(merged.get(n, ())) for n in range(len(units))], np.int64)
+        unit_counts[plain] = counts
+        unit_starts = np.cumsum(unit_counts) - unit_counts
+        flat = np.zeros(int(unit_counts.sum()), np.int64)
+        flat[ranges(unit_starts[plain], counts)] = ids
+        for n, own in merged.items():
+            flat[unit_starts[n]:unit_starts[n] + len(own)] = own
+        # The units of a word lie one after another.
+        all_counts = np.bincount(owners, weights=unit_counts, minlength=len(words)).astype(np.int64)
         starts = np.cumsum(all_counts) - all_counts
-        flat = np.zeros(int(all_counts.sum()), np.int64)
-        flat[ranges(starts[plain], counts)] = ids
-        for row, own in enumerate(found):
-            if own is not None:
-                flat[starts[row]:starts[row] + len(own)] = own
         self.starts = np.concatenate([self.starts, starts + len(self.ids)])
         self.counts = np.concatenate([self.counts, all_counts])
         self.ids = np.concatenate([self.ids, flat])
 
+    def _cut(self, text: str) -> list[str]:
+        """Cut a long string where no merge can cross: between characters that stand side by side in no piece.
+
+        Text without spaces, such as Chinese or Japanese, falls into short units this way.
+        """
+        codes = self.char_codes[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)].astype(np.int64)
+        pairs = codes[:-1] << 16 | codes[1:]
+        at = np.minimum(np.searchsorted(self.neighbours, pairs), len(self.neighbours) - 1)
+        cuts = (np.flatnonzero(self.neighbours[at] != pairs) + 1).tolist()
+        return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
+
     def _part_ids(self, part: str) -> list[int]:
         known = self.model.ids.get(part, self.model.size)
         return [known] if known < self.model.size else [self.model.byte_ids[b] for b in part.encode()]

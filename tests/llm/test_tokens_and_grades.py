@@ -37,6 +37,22 @@ def test_pieces_equal_the_library(docs, texts):
         assert row.text == (texts[row.doc_id] or "").replace("▁", " ")
 
 
+def test_long_text_without_spaces_takes_the_suffix_array(monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+    path = jobs.tokenizer_file(jobs.PIECE_MODEL)
+    library, encoder = SentencePieceProcessor(model_file=path), sentence_pieces.Encoder(sentence_pieces.PieceModel.load(path))
+    rnd = random.Random(9)
+    # Made-up strings of common Chinese, Japanese and Thai characters, some with a Latin word inside.
+    ranges = [(0x4E00, 0x5200), (0x3041, 0x30F6), (0x0E01, 0x0E2E)]
+    texts = ["".join(rnd.choice(["。", "Spark", *(chr(rnd.randint(*r)) for _ in range(20))]) for _ in range(n)) for r in ranges for n in (250, 4000)]
+    def refuse(*_):
+        raise AssertionError("merged pair by pair")
+    monkeypatch.setattr(sentence_pieces, "merge_pairs", refuse)
+    ids, counts = encoder.encode(texts)
+    expected = [library.encode(text) for text in texts]
+    assert counts.tolist() == list(map(len, expected)) and ids.tolist() == [i for own in expected for i in own]
+
+
 def test_token_files(spark, docs, texts, scratch_dir):
     from tokenizers import Tokenizer
     path = jobs.tokenizer_file(jobs.BYTE_TOKENIZER)
