@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators import loading, publishers, recommendations
 from storelens.operators import similarity as sim
+from storelens.operators.similar_pairs import pairs_above_jaccard
 from storelens.sources.landing import read_table
 from storelens.sources.tables import export_csv, read_csv, table_path
 
@@ -69,17 +70,21 @@ def games_map_nodes(spark: SparkSession, data_dir: str, warehouse: str | None =
     return read_csv(spark, path, NODE_SCHEMA).orderBy("id")
 
 
+def _map_pairs(spark: SparkSession, data_dir: str, threshold: float) -> DataFrame:
+    """Pairs above a Jaccard threshold among the apps that the map shows."""
+    return pairs_above_jaccard(loaded_reviews(spark, data_dir).where(F.col("appid") < sim.MAP_MAX_APPID), threshold)
+
+
 def games_map_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edge list of the games map: Jaccard strictly above 0.1, both ids below the cut."""
-    near = sim.shared_reviewers(loaded_reviews(spark, data_dir), min_jaccard=sim.MAP_JACCARD_THRESHOLD)
-    return sim.graph_edges(sim.pair_similarity(near))
+    return sim.graph_edges(sim.pair_similarity(_map_pairs(spark, data_dir, sim.MAP_JACCARD_THRESHOLD)))
 
 
 def export_games_map_edges(spark: SparkSession, data_dir: str, warehouse: str | None = None,
                            metric: str = "jaccard", threshold: float = sim.MAP_JACCARD_THRESHOLD) -> DataFrame:
     """Write an edge list as CSV with a header, ordered by source and target; return it read back."""
     path = table_path(spark, f"exports/games_map/edges_{metric}", warehouse)
-    pairs = sim.shared_reviewers(loaded_reviews(spark, data_dir), min_jaccard=threshold if metric == "jaccard" else None)
+    pairs = _map_pairs(spark, data_dir, threshold) if metric == "jaccard" else shared_reviewers(spark, data_dir)
     export_csv(sim.graph_edges(sim.pair_similarity(pairs), metric=metric, threshold=threshold), path)
     return read_csv(spark, path, EDGE_SCHEMA).orderBy("source", "target")
 
