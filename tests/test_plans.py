@@ -36,3 +36,9 @@ def test_revenue_curve_has_no_single_partition_window(spark, sf001):
     assert "rangepartitioning" in plan.lower()
     # the only unpartitioned window runs over one row per sort partition
     assert plan.count("SinglePartition") <= 1
+
+
+def test_pairs_are_not_shuffled(spark, sf001):
+    """Pairs are counted and scored where they are made: no exchange lies above the lists of apps."""
+    plan = _plan(similarity_jobs.pair_similarity(spark, sf001))
+    assert "Generate explode" in plan[:plan.index("Exchange")]
