@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import random
 
 from pyspark.sql import functions as F
 
+from storelens.operators.similarity import shared_reviewers
 from storelens.plans import merge_jobs, raw_load, similarity_jobs
 from storelens.plans.common import loaded_apps, loaded_reviews
-from storelens.plans.store_jobs import table_changes
+from storelens.plans.store_jobs import pair_changes, table_changes
 from storelens.sources.landing import read_table
 from storelens.sources.named_files import write_named_files
 from storelens.sources.tables import read_published, table_path
@@ -80,3 +82,13 @@ def test_merged_landings_equal_a_whole_load(spark, sf001, scratch_dir):
             table.count(), table.exceptAll(got).count(), 0, got.count())
         assert (added, changed) == (0, 0) and rows == after == report[name][2] == before[name][2] + report[name][0]
     assert merge(items.where(~batch), records.where(~first)) == {name: (0, 0, after) for name, (_, _, after) in report.items()}
+
+
+def test_pair_changes_equal_a_comparison_of_the_tables(spark):
+    rng = random.Random(3)
+    made = [(i, rng.randrange(25), (rng.randrange(12),)) for i in range(60)]
+    reviews = spark.createDataFrame(made, "recommendationid long, appid int, author struct<steamid: long>")
+    for first_new in (0, 40, 55, 60):
+        before, after = shared_reviewers(reviews.where(f"recommendationid < {first_new}")), shared_reviewers(reviews)
+        new = reviews.where(f"recommendationid >= {first_new}")
+        assert pair_changes(before, after, reviews, new) == tuple(table_changes(before, after, ["appid1", "appid2"]).first())
