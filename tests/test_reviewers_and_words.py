@@ -102,6 +102,15 @@ def test_erased_reviews_stay_away(spark, scratch_dir):
     assert rows_of(store_jobs.publish_reviews(reviews, scratch_dir)[0]) == rows_of(staying.where("author.steamid not in (2, 5, 6)"))
 
 
+def test_erasure_mends_an_outdated_pair_table(spark, scratch_dir):
+    reviews = spark.createDataFrame([(i, i % 5, (i % 3,), START, True, None) for i in range(15)], REVIEW)
+    store_jobs.publish_reviews(reviews, scratch_dir)
+    store_jobs.publish_pairs(reviews.where("appid < 4"), scratch_dir)
+    erasure.erase_reviewers(spark, spark.createDataFrame([(2,)], "who long"), scratch_dir)
+    pairs = read_published(spark, table_path(spark, "app_shared_reviewers", scratch_dir))
+    assert rows_of(pairs) == rows_of(shared_reviewers(reviews.where("author.steamid <> 2")))
+
+
 def test_charts_of_an_empty_store_are_written(spark, scratch_dir):
     apps = load_apps(spark.createDataFrame([], STORE_ITEM_SCHEMA).selectExpr("*", "'' as batch_file", "0 as item_pos"))
     report = exploration.write_exploration_data(apps, warehouse=scratch_dir).collect()
