@@ -118,14 +118,6 @@ def shared_reviewer_counts(memberships: DataFrame, pairs_per_cell: int = PAIRS_P
         .select(F.col("node1").alias("appid1"), F.col("node2").alias("appid2"), "shared_reviewers")
 
 
-def attach_review_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add each side's review-row count to a pair table."""
-    c1 = counts.select(F.col("appid").alias("appid1"), F.col("reviews").alias("reviews1"))
-    c2 = counts.select(F.col("appid").alias("appid2"), F.col("reviews").alias("reviews2"))
-    return (pairs.join(c1, "appid1").join(c2, "appid2")
-            .select("appid1", "appid2", "reviews1", "reviews2", "shared_reviewers"))
-
-
 def weighted_memberships(reviews: DataFrame) -> DataFrame:
     """(steamid, appid, rows): each reviewer-app membership with its review rows."""
     return (reviews.select(F.col("author.steamid").alias("steamid"), "appid")
