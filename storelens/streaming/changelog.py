@@ -35,6 +35,11 @@ class ChangeLog:
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/_batch={batch_id}"
 
+    def batches(self, spark: SparkSession, before: int | None = None) -> list[int]:
+        """Ids of the logged batches, or of those before one of them."""
+        logged = {int(name.removeprefix("_batch=")) for name in finished_folders(spark, self.path, "part-*")}
+        return sorted(n for n in logged if before is None or n < before)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(self.batch_path(batch_id))
         if (batch_id + 1) % self.snapshot_every == 0:
@@ -44,6 +49,9 @@ class ChangeLog:
     def add(self, deltas: DataFrame, batch_id: int) -> None:
         """Log new totals: each column of ``deltas`` that isn't a key is added to the key's last total."""
         totals = [c for c in deltas.columns if c not in self.keys]
+        if not self.batches(deltas.sparkSession, before=batch_id):
+            self.write_batch(deltas.select(*self.keys, *totals), batch_id)
+            return
         deltas = deltas.persist()
         own = deltas.select(*(F.col(k).alias(f"_{k}") for k in self.keys), *(F.col(c).alias(f"_{c}") for c in totals))
         same_key = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys))
@@ -74,4 +82,7 @@ class ChangeLog:
             snapshot = spark.read.schema(schema).parquet(f"{self.path}-snapshots/{newest}")
             logged = logged.where(F.col("_batch") > newest).unionByName(
                 snapshot.withColumn("_batch", F.lit(newest).cast("long")))
+        elif len(self.batches(spark, before)) < 2:
+            # A batch has one row per key, so there is nothing to compare.
+            return logged.drop("_batch")
         return keep_one_per_key(logged, self.keys, [F.col("_batch").desc()]).drop("_batch")

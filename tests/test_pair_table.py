@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storelens.operators import similarity
 from storelens.sources.tables import PublishCheckError, publish_checked
+from storelens.streaming.changelog import ChangeLog
 
 
 def test_cells_grow_before_there_are_many_blocks(spark):
@@ -25,3 +27,15 @@ def test_listed_keys_are_checked(spark, scratch_dir):
     for repeated in ((1, 2), (1, None), (None, 1)):
         with pytest.raises(PublishCheckError):
             publish_checked(good.unionByName(rows(repeated)), f"{scratch_dir}/pairs", ["a", "b"], listed=True)
+
+
+def test_one_logged_batch_is_read_as_it_is(spark, scratch_dir):
+    """A log of one batch needs no comparison of batches, so its rows aren't shuffled; a second one adds to it."""
+    log = ChangeLog(f"{scratch_dir}/log", ["k"])
+    log.add(spark.createDataFrame([(1, 5), (2, 7)], "k int, n long"), 0)
+    first = log.current(spark, T.StructType.fromDDL("k int, n long"))
+    assert "Exchange" not in first._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, first.collect())) == [(1, 5), (2, 7)]
+    for _ in range(2):  # the second time as after a restart
+        log.add(spark.createDataFrame([(2, -3), (3, 1)], "k int, n long"), 1)
+        assert sorted(map(tuple, log.current(spark, first.schema).collect())) == [(1, 5), (2, 4), (3, 1)]
