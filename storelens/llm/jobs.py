@@ -122,7 +122,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, from models of the labelled documents outside the held-out quarter."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    models = language_id.train(docs.where(~held_out))
+    models = language_id.train(docs.where(~held_out), may_be_empty=True)
     found = language_id.identify(docs, models)
     return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "bits", "accepted")
 
