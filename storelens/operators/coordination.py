@@ -6,56 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from storelens.operators.similarity import block_count, pairs_in_cells
 from storelens.session import save_round
 
 WITHIN_SECONDS = 86_400
 
+# Meetings that are counted in one task, on average, while there are few. Nearly every meeting is of another two reviewers.
+MEETINGS_PER_CELL = 500_000
+
 
 def _first_reviews(reviews: DataFrame) -> DataFrame:
     """Each reviewer's first review of each game: time in seconds and vote. Anonymous and undated reviews are left out."""
     seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("timestamp_created"))
     dated = reviews.select(F.col("author.steamid").alias("steamid"), "appid", seconds.alias("at"), "recommendationid", "voted_up") \
         .where("steamid <> 0 and at is not null")
-    return dated.groupBy("steamid", "appid").agg(F.min(F.struct("at", "recommendationid", "voted_up")).alias("first")) \
+    # Partitioned on the reviewer, which also serves the count of the reviewer's games.
+    return dated.repartition("steamid").groupBy("steamid", "appid").agg(F.min(F.struct("at", "recommendationid", "voted_up")).alias("first")) \
         .select("steamid", "appid", "first.at", "first.voted_up")
 
 
-def coordinated_reviewers(reviews: DataFrame, within: int = WITHIN_SECONDS) -> DataFrame:
+def coordinated_reviewers(reviews: DataFrame, within: int = WITHIN_SECONDS, meetings_per_cell: int = MEETINGS_PER_CELL) -> DataFrame:
     """Pairs of reviewers whose first reviews of two or more games lie at most ``within`` seconds apart, game by game.
 
-    Most meetings happen by chance on the most reviewed games, so those games aren't searched for
-    pairs. Each reviewer's most reviewed game, the top, is set aside. Two reviewers who meet on two games meet on
-    one that is the top of neither: the less reviewed of the two. Pairs found on the other games are then looked up
-    on the only set-aside game that both can have reviewed, the less reviewed of their two tops. No pair is lost.
+    Most meetings happen by chance, and there are far more of them than reviews. So they are never shuffled: the
+    reviewers of a game and time travel in lists, as the apps of a reviewer do for the pair table, and all meetings
+    of the same two reviewers are made and counted in one task.
     """
-    first = save_round(_first_reviews(reviews))
-    sizes = first.groupBy("appid").agg(F.count(F.lit(1)).alias("size"))
-    # A window holds the games of one reviewer. Who reviewed a single game meets nobody twice.
-    own = Window.partitionBy("steamid")
-    ranked = first.join(sizes, "appid").withColumn("game", F.struct("size", "appid", "at", "voted_up")) \
-        .withColumn("top", F.max("game").over(own)).withColumn("games", F.count(F.lit(1)).over(own)).where("games > 1")
-    rest = save_round(ranked.where("appid <> top.appid").select("steamid", "appid", "at", "voted_up", "top"))
-
-    side = lambda i: [F.col(c).alias(f"{c}{i}") for c in ("steamid", "at", "voted_up", "top")]
+    # Who reviewed a single game meets nobody twice.
+    first = _first_reviews(reviews).withColumn("games", F.count(F.lit(1)).over(Window.partitionBy("steamid"))).where("games > 1")
+    # Moments at most one slot's length apart lie in the same slot or in adjacent ones, so each review also visits the next slot.
     slot = F.floor(F.col("at") / within)
-    # Moments at most one slot's length apart lie in the same slot or in adjacent ones.
-    one = rest.select("appid", *side(1), F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"))
-    other = rest.select("appid", *side(2), slot.alias("slot"))
-    met = one.join(other, ["appid", "slot"]).where((F.col("steamid1") < F.col("steamid2")) & (F.abs(F.col("at1") - F.col("at2")) <= within))
-    agree = lambda a, b: F.coalesce(F.col(a) == F.col(b), F.lit(False)).cast("bigint")
-    pairs = met.groupBy("steamid1", "steamid2").agg(
-        F.count(F.lit(1)).alias("apps"), F.sum(agree("voted_up1", "voted_up2")).alias("agreeing"),
-        F.min("top1").alias("top1"), F.min("top2").alias("top2"))
-
-    # The less reviewed top, and the reviewer who may have it among the other games.
-    rank = lambda i: F.struct(f"top{i}.size", f"top{i}.appid")
-    mine = rank(1) < rank(2)
-    asked = pairs.withColumn("shared", F.when(mine, F.col("top1")).otherwise(F.col("top2"))) \
-        .withColumn("steamid", F.when(mine, F.col("steamid2")).otherwise(F.col("steamid1"))).withColumn("appid", F.col("shared.appid"))
-    found = asked.join(rest.select("steamid", "appid", "at", "voted_up"), ["steamid", "appid"], "left")
-    same = F.col("top1.appid") == F.col("top2.appid")
-    more = found.withColumn("at", F.when(same, F.col("top1.at")).otherwise(F.col("at"))) \
-        .withColumn("vote", F.when(same, F.col("top1.voted_up")).otherwise(F.col("voted_up"))) \
-        .withColumn("meets", F.coalesce(F.abs(F.col("at") - F.col("shared.at")) <= within, F.lit(False)).cast("bigint"))
-    return more.select("steamid1", "steamid2", (F.col("apps") + F.col("meets")).alias("apps"),
-                       (F.col("agreeing") + F.col("meets") * agree("vote", "shared.voted_up")).alias("agreeing")).where("apps > 1")
+    visits = save_round(first.drop("games")).select("appid", "steamid", "at", "voted_up", F.posexplode(F.array(slot, slot + 1)).alias("visit", "slot"))
+    sizes = visits.groupBy("appid", "slot").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    pairs = sizes.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
+
+    members = visits.select("appid", "slot", F.struct("steamid", "at", "voted_up", (F.col("visit") == 0).alias("own")).alias("node"))
+    met = pairs_in_cells(members, ["appid", "slot"], block_count(pairs, meetings_per_cell), "node.steamid") \
+        .where((F.col("a.own") | F.col("b.own")) & (F.abs(F.col("a.at") - F.col("b.at")) <= within))
+    agree = F.coalesce(F.col("a.voted_up") == F.col("b.voted_up"), F.lit(False))
+    return met.groupBy("cell", F.least("a.steamid", "b.steamid").alias("steamid1"), F.greatest("a.steamid", "b.steamid").alias("steamid2")) \
+        .agg(F.count(F.lit(1)).alias("apps"), F.count_if(agree).alias("agreeing")).where("apps > 1").drop("cell")

@@ -92,27 +92,39 @@ def co_review_pairs(memberships: DataFrame, apps_per_slice: int = APPS_PER_SLICE
             .select("steamid", "appid1", "appid2"))
 
 
-def _blocks(memberships: DataFrame, pairs_per_cell: int) -> int:
-    """Number of app blocks at which a cell gets about ``pairs_per_cell`` pairs."""
-    pairs = reviewer_pair_load(memberships).agg(F.sum(F.col("pairs").cast("double"))).first()[0] or 0
+def block_count(pairs: float, pairs_per_cell: int) -> int:
+    """Number of blocks at which a cell gets about ``pairs_per_cell`` of so many pairs."""
     small, large = (math.ceil(math.sqrt(2 * pairs / most)) for most in (pairs_per_cell, CELL_GROWTH * pairs_per_cell))
     return max(1, min(small, FEW_BLOCKS), large)
 
 
-def count_in_cells(members: DataFrame, blocks: int) -> DataFrame:
-    """Common reviewers (``shared_reviewers``) of every two nodes, ``node1 < node2``, from (steamid, node) rows."""
-    # The partitioning by reviewer serves both the lists and their join.
-    lists = members.repartition("steamid").groupBy("steamid", F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int").alias("block")) \
+def _blocks(memberships: DataFrame, pairs_per_cell: int) -> int:
+    pairs = reviewer_pair_load(memberships).agg(F.sum(F.col("pairs").cast("double"))).first()[0] or 0
+    return block_count(pairs, pairs_per_cell)
+
+
+def pairs_in_cells(members: DataFrame, group: list[str], blocks: int, key: str = "node") -> DataFrame:
+    """Every two nodes of each group once, as ``a`` and ``b``, with the ``cell`` in which all pairs of these two meet.
+
+    ``members`` holds the ``group`` columns and ``node``, each node once in a group. ``key`` tells nodes apart.
+    """
+    # The partitioning by group serves both the lists and their join.
+    lists = members.repartition(*group).groupBy(*group, F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("block")) \
         .agg(F.collect_list("node").alias("nodes"))
-    one, other = (lists.select("steamid", F.col("block").alias(f"block{i}"), F.col("nodes").alias(f"nodes{i}")) for i in (1, 2))
+    one, other = (lists.select(*group, F.col("block").alias(f"block{i}"), F.col("nodes").alias(f"nodes{i}")) for i in (1, 2))
     # Cells are numbered row by row below the diagonal of the block grid.
     cell = (F.col("block2") * (F.col("block2") + 1) / 2).cast("int") + F.col("block1")
-    dealt = one.join(other, "steamid").where("block1 < block2 or (block1 = block2 and size(nodes1) > 1)") \
+    dealt = one.join(other, group).where("block1 < block2 or (block1 = block2 and size(nodes1) > 1)") \
         .select(cell.alias("cell"), (F.col("block1") == F.col("block2")).alias("same"), "nodes1", "nodes2") \
         .repartitionById(blocks * (blocks + 1) // 2, F.col("cell"))
-    pairs = dealt.select("cell", "same", "nodes2", F.explode("nodes1").alias("a")).select("cell", "same", "a", F.explode("nodes2").alias("b")) \
-        .where("a < b or (a > b and not same)")
-    return pairs.groupBy("cell", F.least("a", "b").alias("node1"), F.greatest("a", "b").alias("node2")) \
+    a, b = (key.replace("node", side, 1) for side in "ab")
+    return dealt.select("cell", "same", "nodes2", F.explode("nodes1").alias("a")).select("cell", "same", "a", F.explode("nodes2").alias("b")) \
+        .where(f"{a} < {b} or ({a} > {b} and not same)").drop("same")
+
+
+def count_in_cells(members: DataFrame, blocks: int) -> DataFrame:
+    """Common reviewers (``shared_reviewers``) of every two nodes, ``node1 < node2``, from (steamid, node) rows."""
+    return pairs_in_cells(members, ["steamid"], blocks).groupBy("cell", F.least("a", "b").alias("node1"), F.greatest("a", "b").alias("node2")) \
         .agg(F.count(F.lit(1)).alias("shared_reviewers")).drop("cell")
 
 

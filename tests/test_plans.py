@@ -42,3 +42,9 @@ def test_pairs_are_not_shuffled(spark, sf001):
     """Pairs are counted and scored where they are made: no exchange lies above the lists of apps."""
     plan = _plan(similarity_jobs.pair_similarity(spark, sf001))
     assert "Generate explode" in plan[:plan.index("Exchange")]
+
+
+def test_reviewers_meetings_are_not_shuffled(spark, sf001):
+    """Meetings of two reviewers are counted where they are made."""
+    plan = _plan(review_jobs.coordinated_reviewers(spark, sf001))
+    assert "Generate explode" in plan[:plan.index("Exchange")]

@@ -60,6 +60,12 @@ def test_reviewers_who_share_only_their_most_reviewed_games_meet(spark):
     assert coordinated_reviewers(spark.createDataFrame([], REVIEW)).isEmpty()
 
 
+def test_many_cells_count_the_same_meetings(spark):
+    rng = random.Random(7)
+    reviews = [(i, rng.randrange(4), (rng.randrange(40),), START + dt.timedelta(hours=12 * rng.randrange(6)), True, None) for i in range(200)]
+    assert rows_of(coordinated_reviewers(spark.createDataFrame(reviews, REVIEW), meetings_per_cell=20)) == meetings(reviews)
+
+
 def test_typical_words_ignore_case_and_repeats_within_a_review(spark):
     texts = {1: ["Über-Schiff, SCHIFF!", "schiff gut", "das Schiff", None, ""], 2: ["gut gut gut", "gut", "GUT1gut"], 3: [None, "das"]}
     reviews = [(i, appid, (1,), START, True, text) for i, (appid, text) in enumerate((a, t) for a, ts in texts.items() for t in ts)]
