@@ -48,3 +48,9 @@ def test_reviewers_meetings_are_not_shuffled(spark, sf001):
     """Meetings of two reviewers are counted where they are made."""
     plan = _plan(review_jobs.coordinated_reviewers(spark, sf001))
     assert "Generate explode" in plan[:plan.index("Exchange")]
+
+
+def test_publisher_pairs_are_not_shuffled(spark, sf001):
+    """App pairs that link publishers are counted where they are made, and the result needs no join of large tables."""
+    plan = _plan(similarity_jobs.publisher_pair_overlap(spark, sf001))
+    assert "SortMergeJoin" not in plan[:plan.index("Generate explode")] and "hashpartitioning" not in plan[:plan.index("Generate explode")]
