@@ -197,11 +197,9 @@ def graph_edges(similarity: DataFrame, metric: str = "jaccard",
 
 def both_directions(similarity: DataFrame) -> DataFrame:
     """Each pair as two directed rows (appid, other, jaccard, shared_reviewers)."""
-    forward = similarity.select(F.col("appid1").alias("appid"), F.col("appid2").alias("other"),
-                                "jaccard", "shared_reviewers")
-    backward = similarity.select(F.col("appid2").alias("appid"), F.col("appid1").alias("other"),
-                                 "jaccard", "shared_reviewers")
-    return forward.unionByName(backward)
+    way = lambda one, other: F.struct(F.col(one).alias("appid"), F.col(other).alias("other"), "jaccard", "shared_reviewers")
+    # Not a union, which would build the pairs once for each direction.
+    return similarity.select(F.inline(F.array(way("appid1", "appid2"), way("appid2", "appid1"))))
 
 
 def top_similar_apps(similarity: DataFrame, k: int = 10) -> DataFrame:

@@ -54,3 +54,8 @@ def test_publisher_pairs_are_not_shuffled(spark, sf001):
     """App pairs that link publishers are counted where they are made, and the result needs no join of large tables."""
     plan = _plan(similarity_jobs.publisher_pair_overlap(spark, sf001))
     assert "SortMergeJoin" not in plan[:plan.index("Generate explode")] and "hashpartitioning" not in plan[:plan.index("Generate explode")]
+
+
+def test_both_directions_build_the_pairs_once(spark, sf001):
+    plan = _plan(similarity_jobs.top_similar_apps(spark, sf001))
+    assert "Union" not in plan and plan.count("Generate explode(nodes1") == 1
