@@ -29,7 +29,7 @@ def game_profiles(apps: DataFrame, tags: DataFrame, reviews: DataFrame, language
     counts = reviews.groupBy("appid").agg(
         F.count(F.lit(1)).alias("reviews"), F.countDistinct("author.steamid").alias("reviewers"),
         (F.count_if("voted_up") / F.count(F.lit(1))).alias("positive_share"))
-    nearest = similarity.top_similar_apps(similarity.pair_similarity(similarity.shared_reviewers(reviews)), 1)
+    nearest = similarity.nearest_apps(reviews, 1)
     profiles = catalog.with_revenue(apps).select("appid", "name", "price", "revenue_estimate")
     for part in (top_tags(apps, tags), counts, main_languages(review_stats.review_language_mix(reviews, languages)),
                  nearest.select("appid", "similar_appid", "jaccard")):

@@ -33,6 +33,8 @@ PAIRS_PER_CELL = 2_000_000
 # With more blocks than these, cells grow first, up to so many times the pairs. Their counts still fit in a task's memory.
 FEW_BLOCKS = 8
 CELL_GROWTH = 8
+# To rank pairs, a task also sorts them, once for each of their apps. That takes several times the memory of their counts.
+RANKED_CELL_GROWTH = 2
 
 # Cut-offs of the games map export: app ids below 500,000, Jaccard above 0.1.
 MAP_MAX_APPID = 500000
@@ -92,15 +94,15 @@ def co_review_pairs(memberships: DataFrame, apps_per_slice: int = APPS_PER_SLICE
             .select("steamid", "appid1", "appid2"))
 
 
-def block_count(pairs: float, pairs_per_cell: int) -> int:
-    """Number of blocks at which a cell gets about ``pairs_per_cell`` of so many pairs."""
-    small, large = (math.ceil(math.sqrt(2 * pairs / most)) for most in (pairs_per_cell, CELL_GROWTH * pairs_per_cell))
+def block_count(pairs: float, pairs_per_cell: int, growth: int = CELL_GROWTH) -> int:
+    """Number of blocks at which a cell gets about ``pairs_per_cell`` of so many pairs, or up to ``growth`` times as many."""
+    small, large = (math.ceil(math.sqrt(2 * pairs / most)) for most in (pairs_per_cell, growth * pairs_per_cell))
     return max(1, min(small, FEW_BLOCKS), large)
 
 
-def _blocks(memberships: DataFrame, pairs_per_cell: int) -> int:
+def _blocks(memberships: DataFrame, pairs_per_cell: int, growth: int = CELL_GROWTH) -> int:
     pairs = reviewer_pair_load(memberships).agg(F.sum(F.col("pairs").cast("double"))).first()[0] or 0
-    return block_count(pairs, pairs_per_cell)
+    return block_count(pairs, pairs_per_cell, growth)
 
 
 def pairs_in_cells(members: DataFrame, group: list[str], blocks: int, key: str = "node") -> DataFrame:
@@ -141,7 +143,7 @@ def weighted_memberships(reviews: DataFrame) -> DataFrame:
             .groupBy("steamid", "appid").agg(F.count(F.lit(1)).alias("rows")))
 
 
-def shared_reviewers(reviews: DataFrame, pairs_per_cell: int = PAIRS_PER_CELL) -> DataFrame:
+def shared_reviewers(reviews: DataFrame, pairs_per_cell: int = PAIRS_PER_CELL, growth: int = CELL_GROWTH) -> DataFrame:
     """The ``app_shared_reviewers`` table from loaded reviews.
 
     shared_reviewers counts distinct reviewers of both apps; reviews1 and
@@ -155,7 +157,7 @@ def shared_reviewers(reviews: DataFrame, pairs_per_cell: int = PAIRS_PER_CELL) -
     members = weighted.select("steamid", "appid").join(counts, "appid").select("steamid", node.alias("node"))
     appid = lambda i: F.shiftright(f"node{i}", 32).cast("int").alias(f"appid{i}")
     count = lambda i: F.col(f"node{i}").bitwiseAND(F.lit(2**32 - 1)).alias(f"reviews{i}")
-    return count_in_cells(members, _blocks(weighted, pairs_per_cell)) \
+    return count_in_cells(members, _blocks(weighted, pairs_per_cell, growth)) \
         .select(appid(1), appid(2), count(1), count(2), "shared_reviewers")
 
 
@@ -216,6 +218,11 @@ def top_similar_apps(similarity: DataFrame, k: int = 10) -> DataFrame:
                     "jaccard", "shared_reviewers"))
 
 
+def nearest_apps(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """``top_similar_apps`` of loaded reviews, with pairs made in cells that are small enough to be sorted in memory."""
+    return top_similar_apps(pair_similarity(shared_reviewers(reviews, growth=RANKED_CELL_GROWTH)), k)
+
+
 def node_degrees(edges: DataFrame) -> DataFrame:
     """Degree and weighted degree of every endpoint of an undirected edge list."""
     ends = (edges.select(F.col("source").alias("appid"), "weight")

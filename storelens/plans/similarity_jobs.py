@@ -101,7 +101,7 @@ def games_map_edges_overlap(spark: SparkSession, data_dir: str, warehouse: str |
 
 def top_similar_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's ten most similar apps by Jaccard."""
-    return sim.top_similar_apps(pair_similarity(spark, data_dir))
+    return sim.nearest_apps(loaded_reviews(spark, data_dir))
 
 
 def reviewer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
