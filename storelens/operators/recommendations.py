@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.operators.similarity import pair_similarity, shared_reviewers, top_similar_apps
+from storelens.operators.similarity import nearest_apps
 
 
 def recommend_apps(reviews: DataFrame, neighbours: int = 10, most: int = 10) -> DataFrame:
@@ -16,7 +16,7 @@ def recommend_apps(reviews: DataFrame, neighbours: int = 10, most: int = 10) ->
     has reviewed are left out; ties go to the smaller id. Anonymous reviews (steamid 0) count for
     the similarities and get no recommendations.
     """
-    similar = top_similar_apps(pair_similarity(shared_reviewers(reviews)), neighbours)
+    similar = nearest_apps(reviews, neighbours)
     known = (reviews.select(F.col("author.steamid").alias("steamid"), "appid", "voted_up").where(F.col("steamid") != 0)
              .groupBy("steamid", "appid").agg(F.bool_or("voted_up").alias("liked")))
     scored = (known.where("liked").join(similar.select("appid", "similar_appid", "jaccard"), "appid")
