@@ -150,7 +150,11 @@ def shared_reviewers(reviews: DataFrame, pairs_per_cell: int = PAIRS_PER_CELL, g
     reviews2 count review rows, so repeat reviews lower the scores. Pairs with
     no common reviewer are absent.
     """
-    weighted = weighted_memberships(reviews)
+    return pair_table(weighted_memberships(reviews), pairs_per_cell, growth)
+
+
+def pair_table(weighted: DataFrame, pairs_per_cell: int = PAIRS_PER_CELL, growth: int = CELL_GROWTH) -> DataFrame:
+    """``shared_reviewers`` from (steamid, appid, rows) memberships."""
     counts = weighted.groupBy("appid").agg(F.sum("rows").alias("reviews"))
     # An app's id and its review count in one number, ordered by id.
     node = F.shiftleft(F.col("appid").cast("bigint"), 32) + F.col("reviews")

@@ -29,7 +29,7 @@ from storelens.streaming.pairs import PairTableMaintainer
 from storelens.streaming.review_changes import ReviewChanges, review_places
 
 # Part of the folder's name; a new layout of logs and checkpoints starts afresh.
-LAYOUT = 2
+LAYOUT = 3
 
 
 def stream_folder(spark: SparkSession, name: str, source: str, warehouse: str | None = None) -> str:
