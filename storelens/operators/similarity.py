@@ -33,8 +33,8 @@ PAIRS_PER_CELL = 2_000_000
 # With more blocks than these, cells grow first, up to so many times the pairs. Their counts still fit in a task's memory.
 FEW_BLOCKS = 8
 CELL_GROWTH = 8
-# To rank pairs, a task also sorts them, once for each of their apps. That takes several times the memory of their counts.
-RANKED_CELL_GROWTH = 2
+# Nearly every pair of apps is another one, and ranking sorts them too, so their cells grow less. Larger ones spill to disk.
+PAIR_CELL_GROWTH = 2
 
 # Cut-offs of the games map export: app ids below 500,000, Jaccard above 0.1.
 MAP_MAX_APPID = 500000
@@ -133,7 +133,7 @@ def count_in_cells(members: DataFrame, blocks: int) -> DataFrame:
 def shared_reviewer_counts(memberships: DataFrame, pairs_per_cell: int = PAIRS_PER_CELL) -> DataFrame:
     """Distinct common reviewers per app pair with at least one."""
     members = memberships.select("steamid", F.col("appid").alias("node"))
-    return count_in_cells(members, _blocks(memberships, pairs_per_cell)) \
+    return count_in_cells(members, _blocks(memberships, pairs_per_cell, PAIR_CELL_GROWTH)) \
         .select(F.col("node1").alias("appid1"), F.col("node2").alias("appid2"), "shared_reviewers")
 
 
@@ -143,7 +143,7 @@ def weighted_memberships(reviews: DataFrame) -> DataFrame:
             .groupBy("steamid", "appid").agg(F.count(F.lit(1)).alias("rows")))
 
 
-def shared_reviewers(reviews: DataFrame, pairs_per_cell: int = PAIRS_PER_CELL, growth: int = CELL_GROWTH) -> DataFrame:
+def shared_reviewers(reviews: DataFrame, pairs_per_cell: int = PAIRS_PER_CELL, growth: int = PAIR_CELL_GROWTH) -> DataFrame:
     """The ``app_shared_reviewers`` table from loaded reviews.
 
     shared_reviewers counts distinct reviewers of both apps; reviews1 and
@@ -153,7 +153,7 @@ def shared_reviewers(reviews: DataFrame, pairs_per_cell: int = PAIRS_PER_CELL, g
     return pair_table(weighted_memberships(reviews), pairs_per_cell, growth)
 
 
-def pair_table(weighted: DataFrame, pairs_per_cell: int = PAIRS_PER_CELL, growth: int = CELL_GROWTH) -> DataFrame:
+def pair_table(weighted: DataFrame, pairs_per_cell: int = PAIRS_PER_CELL, growth: int = PAIR_CELL_GROWTH) -> DataFrame:
     """``shared_reviewers`` from (steamid, appid, rows) memberships."""
     counts = weighted.groupBy("appid").agg(F.sum("rows").alias("reviews"))
     # An app's id and its review count in one number, ordered by id.
@@ -223,8 +223,8 @@ def top_similar_apps(similarity: DataFrame, k: int = 10) -> DataFrame:
 
 
 def nearest_apps(reviews: DataFrame, k: int = 10) -> DataFrame:
-    """``top_similar_apps`` of loaded reviews, with pairs made in cells that are small enough to be sorted in memory."""
-    return top_similar_apps(pair_similarity(shared_reviewers(reviews, growth=RANKED_CELL_GROWTH)), k)
+    """``top_similar_apps`` of loaded reviews."""
+    return top_similar_apps(pair_similarity(shared_reviewers(reviews)), k)
 
 
 def node_degrees(edges: DataFrame) -> DataFrame:

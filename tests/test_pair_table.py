@@ -22,13 +22,16 @@ def test_cells_grow_before_there_are_many_blocks(spark):
 def test_pairs_to_rank_are_made_in_small_cells(spark, monkeypatch):
     """Ranking sorts a cell's pairs in memory, so the cells stay small however many pairs there are."""
     for pairs in (10**8, 10**9, 10**10):
-        blocks = similarity.block_count(pairs, similarity.PAIRS_PER_CELL, similarity.RANKED_CELL_GROWTH)
+        blocks = similarity.block_count(pairs, similarity.PAIRS_PER_CELL, similarity.PAIR_CELL_GROWTH)
         assert pairs / (blocks * blocks / 2) <= 4_000_000
     asked, blocks_for = [], similarity._blocks
     monkeypatch.setattr(similarity, "_blocks", lambda *how: asked.append(how[2]) or blocks_for(*how))
     reviews = spark.range(60).select(F.struct((F.col("id") % 7).alias("steamid")).alias("author"), (F.col("id") % 9).cast("int").alias("appid"))
     ranked = similarity.nearest_apps(reviews, 3)
-    assert asked == [similarity.RANKED_CELL_GROWTH]
+    assert asked == [similarity.PAIR_CELL_GROWTH]
+    similarity.shared_reviewers(reviews)
+    similarity.shared_reviewer_counts(similarity.reviewer_apps(reviews))
+    assert asked == [similarity.PAIR_CELL_GROWTH] * 3
     assert sorted(ranked.collect()) == sorted(similarity.top_similar_apps(similarity.pair_similarity(similarity.shared_reviewers(reviews)), 3).collect())
 
 
